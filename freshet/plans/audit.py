@@ -144,22 +144,22 @@ h AS (
 
 def _end_sql(x: str) -> str:
     t = f"trim({x})"
-    return f"""(CASE WHEN regexp_matches({t}, '^\\d{{4}}$') THEN make_date(CAST({t} AS INT), 12, 31)
+    return f"""(CASE WHEN regexp_matches({t}, '^\\d{{4}}$') THEN make_date(TRY_CAST({t} AS INT), 12, 31)
       WHEN regexp_matches({t}, '^\\d{{4}}-(0[1-9]|1[0-2])$')
-        THEN last_day(make_date(CAST(substr({t},1,4) AS INT), CAST(substr({t},6,2) AS INT), 1))
+        THEN last_day(make_date(TRY_CAST(substr({t},1,4) AS INT), TRY_CAST(substr({t},6,2) AS INT), 1))
       WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}')
         THEN CAST(try_strptime(substr({t},1,10), '%Y-%m-%d') AS DATE) END)"""
 
 
 def _report_start_sql(x: str) -> str:
     t = f"trim({x})"
-    return f"""(CASE WHEN regexp_matches({t}, '^\\d{{4}}$') THEN make_date(CAST({t} AS INT), 1, 1)
+    return f"""(CASE WHEN regexp_matches({t}, '^\\d{{4}}$') THEN make_date(TRY_CAST({t} AS INT), 1, 1)
       WHEN regexp_matches({t}, '^\\d{{4}}-(0[1-9]|1[0-2])$')
-        THEN make_date(CAST(substr({t},1,4) AS INT), CAST(substr({t},6,2) AS INT), 1)
+        THEN make_date(TRY_CAST(substr({t},1,4) AS INT), TRY_CAST(substr({t},6,2) AS INT), 1)
       WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}')
            AND try_strptime(substr({t},1,10), '%Y-%m-%d') IS NOT NULL
         THEN CAST(try_strptime(substr({t},1,10), '%Y-%m-%d') AS DATE)
-      WHEN regexp_matches({t}, '^\\d{{4}}') THEN make_date(CAST(substr({t},1,4) AS INT), 1, 1) END)"""
+      WHEN regexp_matches({t}, '^\\d{{4}}') THEN make_date(TRY_CAST(substr({t},1,4) AS INT), 1, 1) END)"""
 
 
 def _label_sql(age: str) -> str:

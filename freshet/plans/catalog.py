@@ -92,8 +92,8 @@ FROM k
 def _bounds_sql(x: str, extended: bool) -> tuple[str, str, str]:
     t = f"trim({x})"
     day = f"CAST(try_strptime(substr({t},1,10), '%Y-%m-%d') AS DATE)"
-    y = f"CAST(substr({t},1,4) AS INT)"
-    m = f"CAST(substr({t},6,2) AS INT)"
+    y = f"TRY_CAST(substr({t},1,4) AS INT)"
+    m = f"TRY_CAST(substr({t},6,2) AS INT)"
     cases = [
         (f"regexp_matches({t}, '^\\d{{4}}$')", f"make_date({y},1,1)", f"make_date({y},12,31)", "year"),
         (f"regexp_matches({t}, '^\\d{{4}}-(0[1-9]|1[0-2])$')", f"make_date({y},{m},1)",
@@ -101,7 +101,7 @@ def _bounds_sql(x: str, extended: bool) -> tuple[str, str, str]:
         (f"regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}') AND {day} IS NOT NULL", day, day, "day"),
     ]
     if extended:
-        q = f"CAST(substr({t},7,1) AS INT)"
+        q = f"TRY_CAST(substr({t},7,1) AS INT)"
         y2 = f"({y} - {y} % 100 + {m})"
         fy = f"(CASE WHEN {y2} < {y} THEN {y2} + 100 ELSE {y2} END)"
         cases += [
@@ -110,7 +110,7 @@ def _bounds_sql(x: str, extended: bool) -> tuple[str, str, str]:
             (f"regexp_matches({t}, '^\\d{{4}}-\\d{{2}}$')", f"make_date({y},7,1)",
              f"make_date({fy},6,30)", "fiscal_year"),
             (f"regexp_matches({t}, '^\\d{{4}}-\\d{{4}}$')", f"make_date({y},1,1)",
-             f"make_date(CAST(substr({t},6,4) AS INT),12,31)", "range"),
+             f"make_date(TRY_CAST(substr({t},6,4) AS INT),12,31)", "range"),
         ]
     start = "CASE " + " ".join(f"WHEN {c} THEN {s}" for c, s, _, _ in cases) + " END"
     end = "CASE " + " ".join(f"WHEN {c} THEN {e}" for c, _, e, _ in cases) + " END"
