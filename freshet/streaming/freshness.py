@@ -73,17 +73,12 @@ def stream_freshness(spark: SparkSession, source: str, table_path: str, checkpoi
 
 
 SESSION_STATE = "events string"
-# A session's state is dropped after this long without new lines (processing time).
-IDLE_MS = 24 * 3600 * 1000
 SESSION_OUT = "session_id string, tool_starts long, text string, ended boolean"
 
 
 def _session_update(key, frames, state):
     """Merge a session's new events into its stored events and emit the session's current answer."""
     events = json.loads(state.get[0]) if state.exists else []
-    if state.hasTimedOut:
-        state.remove()
-        return
     for pdf in frames:
         events.extend(pdf[["seq", "kind", "delta", "final_text"]].astype(object).where(
             pdf[["seq", "kind", "delta", "final_text"]].notna(), None).values.tolist())
@@ -97,6 +92,7 @@ def _session_update(key, frames, state):
             continue
         if kind == "agent_end":
             ended, final_text = True, final
+            end_seq = seq
             break
         if kind == "tool_start":
             tools += 1
@@ -104,8 +100,10 @@ def _session_update(key, frames, state):
             text += delta
     if final_text and final_text not in text:
         text = final_text if text == "" else text + "\n" + final_text
+    if ended:
+        # Lines after the end event can never change the answer; keep only those before it.
+        ordered = [e for e in ordered if e[0] <= end_seq]
     state.update((json.dumps(ordered),))
-    state.setTimeoutDuration(IDLE_MS)
     yield pd.DataFrame({"session_id": [key[0]], "tool_starts": [tools], "text": [text], "ended": [ended]})
 
 
@@ -115,19 +113,24 @@ def stream_sessions(spark: SparkSession, source: str, table_path: str, checkpoin
 
     Per-session state holds the session's events, so lines that arrive late
     or are delivered again still land in seq order and count once.  Late
-    lines are never dropped by a watermark; a session's state is released
-    after a day without new lines, when it cannot change any more.
+    lines are never dropped by a watermark.  Once a session has ended, its
+    state keeps only the lines up to the end event.
     """
     raw = file_stream(spark, source, max_files_per_trigger)
     parsed = ss.parse_events(raw.select("session_id", "seq", "line"), dedupe=False, keep_invalid=True)
     updates = parsed.groupBy("session_id").applyInPandasWithState(
-        _session_update, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.ProcessingTimeTimeout)
+        _session_update, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
     table = ResultsTable(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # The batch comes out of a stateful operator, which must run once per
+        # batch: stage it (idempotently, by batch id) and merge the staged copy.
+        staged = f"{table.path}/_batches/{batch_id:08d}"
+        batch.write.mode("overwrite").parquet(staged)
+        fresh = spark.read.parquet(staged)
         current = table.read()
-        merged = batch if current is None else batch.unionByName(
-            current.join(batch.select("session_id"), "session_id", "left_anti"))
+        merged = fresh if current is None else fresh.unionByName(
+            current.join(fresh.select("session_id"), "session_id", "left_anti"))
         table.replace(merged)
 
     query = (updates.writeStream.outputMode("update").foreachBatch(merge)
