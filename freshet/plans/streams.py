@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.sources import history_store as store
@@ -27,4 +26,16 @@ def assemble_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      f"{root}/checkpoint")
 
 
-__all__ = ["stream_freshness", "assemble_sessions_stream"]
+# The batch result the stream must equal: per dataset the row with the
+# greatest run date, then run id; the other fields only order differing rows
+# of one run.
+STREAM_FRESHNESS_SQL = """
+SELECT dataset_id, run_id, run_date, source_url, last_obs_date, last_refresh_date, row_count, download_status
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY run_date DESC, run_id DESC,
+        row_count DESC NULLS LAST, source_url DESC NULLS LAST, last_obs_date DESC NULLS LAST,
+        last_refresh_date DESC NULLS LAST, download_status DESC NULLS LAST) AS rn
+      FROM run_history)
+WHERE rn = 1
+"""
+
+__all__ = ["stream_freshness", "assemble_sessions_stream", "STREAM_FRESHNESS_SQL"]

@@ -57,3 +57,11 @@ def test_session_stream_equals_batch(spark, data_root, tmp_path, scale):
     want = ss.assemble_sessions(events)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(str(tmp_path / "c"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_freshness_query_matches_sql(spark, data_root, scale):
+    from freshet.plans import streams
+    from tests.compare import assert_same, duck_connection
+    tables = f"{data_root}/{scale}"
+    assert_same(streams.stream_freshness(spark, tables), duck_connection(tables), streams.STREAM_FRESHNESS_SQL)
