@@ -119,6 +119,29 @@ def evolve_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_history(spark, path)
 
 
+def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep every run's stage results, and the newest run's file contents, per run.
+
+    The downloaded contents on hand belong to the newest run.  Returns, per
+    run and dataset, its download status, observation date and how many
+    files and cells were kept, read back from the snapshots.
+    """
+    from freshet.sources import folders
+    history = read_table(spark, tables_dir, "run_history")
+    newest = history.agg(F.max("run_id")).first()[0]
+    contents = read_table(spark, tables_dir, "cells").withColumn("run_id", F.lit(newest))
+    root = f"{store.store_root(spark, tables_dir)}/snapshots"
+    folders.snapshot_run(history, contents, root)
+    results = folders.read_snapshot(spark, root, "stage_results")
+    kept = folders.read_snapshot(spark, root, "contents").groupBy("run_id", "dataset_id").agg(
+        F.count_distinct("path").alias("files"), F.count(F.lit(1)).alias("cells"))
+    per_run = results.groupBy("run_id", "dataset_id").agg(
+        F.max("download_status").alias("download_status"), F.max("last_obs_date").alias("last_obs_date"))
+    return per_run.join(kept, ["run_id", "dataset_id"], "full").select(
+        "run_id", "dataset_id", "download_status", "last_obs_date",
+        F.coalesce("files", F.lit(0)).alias("files"), F.coalesce("cells", F.lit(0)).alias("cells"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
