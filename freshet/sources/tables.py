@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table, ``<tables_dir>/<name>.parquet``.
+
+    ``spread`` is for tables whose rows get costly per-row work (parsing
+    every cell): when the scan yields fewer splits than the session has
+    cores (a small file with few row groups), its rows are dealt round-robin
+    over that many tasks.  A large table already has enough splits and is
+    left as it is, so no shuffle is added at scale.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
