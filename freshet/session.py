@@ -44,6 +44,9 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() writes under the context's folder: point it at the shared one.
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
