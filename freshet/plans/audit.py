@@ -110,7 +110,9 @@ def evolve_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     history = read_table(spark, tables_dir, "run_history")
     path = f"{store.store_root(spark, tables_dir)}/evolving"
-    cut = history.agg(F.percentile_disc(F.lit(0.5), F.col("run_date")).alias("cut"))
+    # The middle one of the distinct run dates (one per run, not per row: a small set).
+    dates = F.sort_array(F.collect_set("run_date"))
+    cut = history.agg(F.element_at(dates, F.greatest(F.lit(1), F.ceil(F.size(dates) / 2).cast("int"))).alias("cut"))
     early = history.join(F.broadcast(cut), F.col("run_date") <= F.col("cut")).drop("cut")
     late = history.join(F.broadcast(cut), F.col("run_date") > F.col("cut")).drop("cut")
     store.append_history(early.select(*store.HISTORY_COLUMNS), path)

@@ -26,3 +26,19 @@ CASES = [
 def test_matches_sql(spark, data_root, scale, job, sql):
     tables = f"{data_root}/{scale}"
     assert_same(job(spark, tables), duck_connection(tables), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_evolve_history_widens_without_losing_rows(spark, data_root, scale):
+    from pyspark.sql import functions as F
+    tables = f"{data_root}/{scale}"
+    out = audit.evolve_history(spark, tables)
+    history = spark.read.parquet(f"{tables}/run_history.parquet")
+    assert sorted(out.columns) == sorted(history.columns)
+    runs = sorted(r[0] for r in history.select("run_date").distinct().collect())
+    cut = runs[max(0, (len(runs) + 1) // 2 - 1)]
+    early = out.where(F.col("run_date") <= F.lit(cut))
+    assert early.count() > 0 and early.where(F.col("file_format").isNotNull()).count() == 0
+    assert out.where(F.col("run_date") > F.lit(cut)).where(F.col("file_format").isNull()).count() == 0
+    keys = history.select("run_id", "dataset_id").distinct().count()
+    assert out.select("run_id", "dataset_id").distinct().count() == keys
