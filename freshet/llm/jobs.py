@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm import decontamination, secret_scan, sharding, source_mix, token_counts, toxicity
+from freshet.llm import (decontamination, line_dedup, near_dedup, secret_scan, sharding, source_mix, token_counts,
+                         toxicity)
 from freshet.llm.staging import stage
 from freshet.sources.tables import read_table
 
@@ -67,3 +68,16 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_texts(docs, toxicity.fit_toxicity(docs, labels), keep_text=False)
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                          F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest document id."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_dedup.near_duplicate_classes(docs).select("doc_id", "class_id", "class_size")
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds: line counts and a digest of what stays."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    index = line_dedup.LineIndex.empty(spark).insert(docs)
+    return index.drop_repeated(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
