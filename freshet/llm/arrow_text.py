@@ -25,7 +25,7 @@ _FOLD[65:91] += 32
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[128:] = True
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def add_text_columns(df: DataFrame, text: str, fields: T.StructType,
@@ -69,7 +69,7 @@ def byte_slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) ->
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and where each text starts (one more for the end)."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]]
     return data, offsets - offsets[0]
@@ -99,9 +99,9 @@ class Words:
     def _hashes(self) -> np.ndarray:
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        power, inverse = _powers(len(self.data))
+        power, inverse = powers(len(self.data))
         total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[self.data] * power, out=total[1:])
+        np.cumsum(BYTE_CODE[self.data] * power, out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
 
     def windows(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -124,7 +124,7 @@ class Words:
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers(n: int) -> list[np.ndarray]:
+def powers(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, kept for the longest slice so far."""
     if len(_POWERS[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):

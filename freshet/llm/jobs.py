@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm import (decontamination, line_dedup, near_dedup, secret_scan, sharding, source_mix, token_counts,
-                         toxicity)
+from freshet.llm import (decontamination, line_dedup, near_dedup, secret_scan, sharding, source_mix, suffix_dedup,
+                         token_counts, toxicity, vector_search)
 from freshet.llm.staging import stage
 from freshet.sources.tables import read_table
 
@@ -81,3 +81,17 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     index = line_dedup.LineIndex.empty(spark).insert(docs)
     return index.drop_repeated(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    index, dims = vector_search.build_index(read_table(spark, tables_dir, "embeddings"))
+    found = vector_search.search(index, dims, index.where("id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the bytes that repeat 100 bytes or more of earlier text: counts and a digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                                    F.sha2("kept", 256).alias("kept_sha256"))
