@@ -78,7 +78,7 @@ def plan_mix(sized: DataFrame, **shares) -> DataFrame:
         running = Window.partitionBy("source").orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (rows.withColumn("until", F.sum("words").over(running))
                 .withColumn("before", F.col("until") - F.col("words"))
-                .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("until"))))
+                .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("until"))))
 
     cut_part = crossing(parts.join(t, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "part").select(
         F.col("source").alias("of"), F.col("part").alias("cut_part"), (F.col("rest") - F.col("before")).alias("rest"))

@@ -23,7 +23,8 @@ def test_each_stage_takes_effect(spark, tables):
     items = duckdb.sql(f"SELECT item_id, text FROM '{tables}/benchmark.parquet'").fetchall()
     leaks = by_hand([t for _, t in single], items)
     assert sorted(i for i, _ in free) == sorted(i for (i, _), leak in zip(single, leaks) if not leak[4])
-    assert set(mixed) <= set(free) and max(Counter(mixed).values()) == 2 and Counter(placed) == Counter(mixed)
+    assert set(mixed) <= set(free) and max(Counter(mixed).values()) == 2
+    assert Counter(placed) == Counter(mixed)
     sizes = Counter(r.shard for r in docs.collect())
     assert len(sizes) == 24 and max(sizes.values()) - min(sizes.values()) <= 1
     assert {(r.doc_id, r.shard, r.slot) for r in corpus_pipeline.run(spark, tables).collect()} == {
