@@ -1,31 +1,12 @@
-"""Joins against small tables whose size is checked, not assumed."""
+"""Joins of a large table with a lookup table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-# How many ways a lookup row is copied when it is too large to broadcast, so
-# a hot key of the large side spreads over that many tasks.
-SALT_WAYS = 64
 
-
-def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS, salt_ways: int = SALT_WAYS) -> DataFrame:
-    """Join a large table to a lookup table keyed by ``keys``.
-
-    The lookup's row count is measured first (a cheap aggregate over a small
-    table).  Up to ``max_rows`` it is broadcast, so a key holding a third of
-    the large side costs nothing extra.  Beyond that the lookup rows are
-    copied ``salt_ways`` times and the large side picks a random copy, so a
-    hot key is spread over ``salt_ways`` tasks instead of one.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), list(keys), how)
-    salted_big = big.withColumn("_salt", (F.rand() * salt_ways).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_ways - 1))))
-    return salted_big.join(salted_small, list(keys) + ["_salt"], how).drop("_salt")
+def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``.  Spark broadcasts the lookup if its bytes allow and splits skewed keys otherwise."""
+    return big.join(small, list(keys), how)

@@ -218,5 +218,5 @@ def date_raster_files(products: DataFrame, period: str = "P1M") -> DataFrame:
     """Index product names by the ``from_<date>`` they carry, at the period's grain."""
     _, unit = parse_period(period)
     fmt = {"D": "yyyy-MM-dd", "W": "yyyy-MM-dd", "M": "yyyy-MM", "Y": "yyyy"}[unit]
-    day = F.to_date(F.regexp_extract("product", r"from_(\d{4}-\d{2}-\d{2})", 1))
+    day = F.try_to_date(F.regexp_extract("product", r"from_(\d{4}-\d{2}-\d{2})", 1))
     return products.select("product", F.date_format(day, fmt).alias("date")).where(F.col("date").isNotNull())

@@ -302,15 +302,17 @@ def node_text(nodes: DataFrame) -> DataFrame:
 
 
 def decode_codes(data: DataFrame, codes: DataFrame) -> DataFrame:
-    """Data lines with each dimension code replaced by its label (unknown codes kept)."""
+    """Data lines with each dimension code but the last (a place or time) replaced by its label; unknown codes stay."""
     cells = data.select("table_name", "line_no", F.posexplode("names").alias("dim_pos", "dim_name"),
-                        F.col("codes"))
+                        F.col("codes"), F.size("names").alias("n")).where("dim_pos < n - 1")
     cells = cells.select("table_name", "line_no", "dim_pos", "dim_name",
                          F.try_element_at("codes", (F.col("dim_pos") + 1).cast("int")).alias("dim_value"))
     decoded = decode_dimensions(cells, codes)
     regrouped = decoded.groupBy("table_name", "line_no").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("dim_pos", "label"))), lambda s: s.getField("label")).alias("labels"))
-    return data.join(regrouped, ["table_name", "line_no"], "left")
+    last = F.slice("codes", F.size("names"), F.lit(1))
+    joined = data.join(regrouped, ["table_name", "line_no"], "left")
+    return joined.withColumn("labels", F.concat(F.coalesce("labels", F.array().cast("array<string>")), last))
 
 
 def statistical_import(lines: DataFrame, places: DataFrame, codes: DataFrame,

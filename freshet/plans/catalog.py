@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators import catalog as cat
+from freshet.sources import history_store as store
 from freshet.sources.tables import read_table
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean catalog rows; rejected rows are available from :func:`read_catalog_rejects`."""
-    good, _ = cat.read_catalog(read_table(spark, tables_dir, "catalog"))
+    """Clean catalog rows; dropped ones are written with their reason to the ``catalog_quarantine`` table."""
+    good, bad = cat.read_catalog(read_table(spark, tables_dir, "catalog"))
+    bad.write.mode("overwrite").parquet(f"{store.store_root(spark, tables_dir)}/catalog_quarantine")
     return good
 
 

@@ -68,7 +68,7 @@ def _fetch_partition(transport: Transport, timeout: float, per_host: int, overal
                             "body": body, "error": None}
                 except Exception as err:
                     return {"url": url, "status": None, "headers": None, "content_type": None, "body": None,
-                            "error": f"{type(err).__name__}: {err}"[:500]}
+                            "error": f"{type(err).__name__}: {err}"}
 
         with ThreadPoolExecutor(max_workers=overall) as pool:
             results = list(pool.map(one, rows["url"], rows["host"]))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,7 +41,9 @@ def read_schema(spark: SparkSession, path: str) -> StructType | None:
     """The declared schema of a store table, or None if the table does not exist yet."""
     try:
         rows = spark.read.text(_schema_path(path)).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a fault of the storage is no missing table
         return None
     if not rows:
         return None
@@ -75,8 +78,9 @@ def append_history(df: DataFrame, path: str, text_columns=None) -> None:
     """Append rows to a run-date-partitioned table, idempotently per run.
 
     Absent descriptive strings are stored as ``""``; dates and numbers stay
-    NULL.  Exact duplicate rows collapse.  Rows are clustered by dataset id
-    within each partition.  An empty input writes nothing.
+    NULL.  Exact duplicate rows collapse.  Small runs become one file; Spark
+    splits a large one over several tasks and files, each sorted by dataset id.
+    An empty input writes nothing.
     """
     spark = df.sparkSession
     schema = evolve_history(spark, path, df.schema)
@@ -87,7 +91,7 @@ def append_history(df: DataFrame, path: str, text_columns=None) -> None:
     # Keep the table's column order so every partition's files agree.
     out = out.select(*[F.col(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in schema.fields])
-    (out.repartition("run_date", "run_id").sortWithinPartitions("dataset_id")
+    (out.hint("rebalance", "run_date", "run_id").sortWithinPartitions("dataset_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", "run_id").parquet(path))
 

@@ -3,12 +3,14 @@
 Spark cannot overwrite a table it is reading, and a job that dies half-way
 through an overwrite would leave a broken table.  Each replacement is
 therefore written as a new numbered version; only after the write succeeds
-does a small pointer (``_current``) move to it.  A crash leaves the old
-version current, and the next attempt overwrites the unfinished folder.
+is its number added to the list of finished versions (``_finished``).  The list
+is only ever added to, so a stop at any point leaves the last finished version
+current, and the next attempt overwrites the unfinished folder.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,15 +19,18 @@ class ResultsTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
+    def _finished(self) -> str:
+        return f"{self.path}/_finished"
 
     def current_version(self) -> int | None:
+        """The latest finished version; None if there is none yet."""
         try:
-            rows = self.spark.read.text(self._pointer()).collect()
-        except Exception:
+            rows = self.spark.read.text(self._finished()).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return int(rows[0][0]) if rows else None
+        return max((int(r[0]) for r in rows), default=None)
 
     def read(self) -> DataFrame | None:
         version = self.current_version()
@@ -39,7 +44,7 @@ class ResultsTable:
         target = f"{self.path}/v{version:06d}"
         df.write.mode("overwrite").parquet(target)
         self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(self._pointer())
+            "append").text(self._finished())
         return self.spark.read.parquet(target)
 
     def upsert(self, updates: DataFrame, key: str = "dataset_id") -> DataFrame:
