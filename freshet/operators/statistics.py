@@ -302,17 +302,15 @@ def node_text(nodes: DataFrame) -> DataFrame:
 
 
 def decode_codes(data: DataFrame, codes: DataFrame) -> DataFrame:
-    """Data lines with each dimension code but the last (a place or time) replaced by its label; unknown codes stay."""
+    """Data lines with each dimension code replaced by its label (unknown codes kept)."""
     cells = data.select("table_name", "line_no", F.posexplode("names").alias("dim_pos", "dim_name"),
-                        F.col("codes"), F.size("names").alias("n")).where("dim_pos < n - 1")
+                        F.col("codes"))
     cells = cells.select("table_name", "line_no", "dim_pos", "dim_name",
                          F.try_element_at("codes", (F.col("dim_pos") + 1).cast("int")).alias("dim_value"))
     decoded = decode_dimensions(cells, codes)
     regrouped = decoded.groupBy("table_name", "line_no").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("dim_pos", "label"))), lambda s: s.getField("label")).alias("labels"))
-    last = F.slice("codes", F.size("names"), F.lit(1))
-    joined = data.join(regrouped, ["table_name", "line_no"], "left")
-    return joined.withColumn("labels", F.concat(F.coalesce("labels", F.array().cast("array<string>")), last))
+    return data.join(regrouped, ["table_name", "line_no"], "left")
 
 
 def statistical_import(lines: DataFrame, places: DataFrame, codes: DataFrame,
@@ -327,7 +325,9 @@ def statistical_import(lines: DataFrame, places: DataFrame, codes: DataFrame,
     """
     data = data_lines(lines)
     data = data.where(dim_value("age").eqNullSafe("TOTAL") & ~dim_value("quant_inc").eqNullSafe("UNK"))
-    data = decode_codes(data, codes).withColumn("codes", F.coalesce("labels", "codes"))
+    # Places and times lie in the last dimension: their codes meet no code list.
+    other_codes = codes.where(~F.lower("dim_name").isin("geo", "time"))
+    data = decode_codes(data, other_codes).withColumn("codes", F.coalesce("labels", "codes"))
     data = join_lookup(data, templates, ["table_name"], "left")
     slots = F.regexp_extract_all("template", F.lit(TEMPLATE_SLOT), 1)
     pieces = F.split("template", TEMPLATE_SLOT, -1)
