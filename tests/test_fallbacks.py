@@ -48,3 +48,26 @@ def test_url_chain_agrees_with_tiers(spark, data_root, scale):
         r = final[url]
         assert r.value == t.refresh_date
         assert r.round == t.tier
+
+
+def test_a_resolver_that_raises_fails_its_round_only(spark, tmp_path):
+    rows = spark.createDataFrame([("a",), ("b",)], "k string")
+
+    def refuses(pending):
+        raise ValueError("service is down")
+
+    def breaks_in_a_task(pending):
+        return pending.select("k", F.raise_error(F.lit("bad page")).cast("string").alias("value"),
+                              F.lit(None).cast("string").alias("error"))
+
+    def repeats(pending):
+        return pending.select("k", F.when(F.col("k") == "a", F.col("previous_error")).alias("value"),
+                              F.lit("miss").alias("error"))
+
+    chain = [("refuses", refuses), ("breaks", breaks_in_a_task), ("repeats", repeats)]
+    got = {(r.k, r.round): r for r in resolve_with_fallbacks(rows, chain, "k", str(tmp_path / "stage")).collect()}
+    assert {k for k in got} == {("a", 1), ("b", 1), ("a", 2), ("b", 2), ("a", 3), ("b", 3), ("b", None)}
+    assert got["a", 1].error == got["b", 1].error == "ValueError: service is down"
+    assert "bad page" in got["b", 2].error and got["b", 2].status == "failed"
+    assert got["a", 3].status == "resolved" and "bad page" in got["a", 3].value
+    assert got["b", None].status == "unresolved"
