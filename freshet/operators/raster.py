@@ -25,12 +25,13 @@ REDUCERS = ["min", "max", "mean", "sum", "first", "last", "count"]
 
 
 def select_bands(pixels: DataFrame, collection: str, band: str, prop_filter: dict | None = None,
-                 output_type: str = "float") -> DataFrame:
+                 output_type: str = "float", keep: tuple[str, ...] = ()) -> DataFrame:
     """Pixels of one collection and band from images passing a property filter.
 
     ``prop_filter`` maps a property to an allowed value or list of values; an
     image passes when each filtered property lists an allowed value.  Values
     become doubles; ``int`` output truncates toward zero.  Masked stays NULL.
+    Further columns to return are named in ``keep``.
     """
     rows = pixels.where((F.col("collection") == collection) & (F.col("band") == band))
     for key, allowed in (prop_filter or {}).items():
@@ -40,7 +41,7 @@ def select_bands(pixels: DataFrame, collection: str, band: str, prop_filter: dic
     value = F.col("value").cast("double")
     if output_type == "int":
         value = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("double")
-    return rows.select("image_id", "ts", "x", "y", value.alias("value"))
+    return rows.select("image_id", "ts", "x", "y", value.alias("value"), *keep)
 
 
 def parse_period(period: str) -> tuple[int, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +64,14 @@ def run_raster_spec(spark: SparkSession, tables_dir: str, spec: dict, out_dir: s
     """Apply a raster spec: band, dates, bounds, reduce per period, threshold, mask, export.
 
     Each period's composite is clipped to the box and written under a product
-    name made of dataset, band, reducer, mask, scale, dates and box; products
-    already written are skipped.  Returns every exported pixel with its product.
+    name made of dataset, band, reducer, mask, scale, dates and box.  Finished
+    products are listed in ``_finished`` and skipped by a rerun, which writes
+    half-written ones anew.  Returns every exported pixel with its product.
     """
     import datetime as dt
     pixels = _pixels(spark, tables_dir)
-    rows = rs.select_bands(pixels, spec["collection"], spec["band"], spec.get("filter"), spec.get("type", "float"))
-    rows = rows.join(pixels.select("image_id", "x", "y", "lat", "lng").distinct(), ["image_id", "x", "y"])
+    rows = rs.select_bands(pixels, spec["collection"], spec["band"], spec.get("filter"), spec.get("type", "float"),
+                           keep=("lat", "lng"))
     lat0, lat1, lng0, lng1 = rs.bounding_box(spec["bounds"])
     rows = rows.where(F.col("lat").between(lat0, lat1) & F.col("lng").between(lng0, lng1))
     start = dt.date.fromisoformat(spec["start"])
@@ -97,13 +99,19 @@ def run_raster_spec(spark: SparkSession, tables_dir: str, spec: dict, out_dir: s
         F.concat(F.lit("from_"), F.date_format(window_from, "yyyy-MM-dd")),
         F.concat(F.lit("to_"), F.date_format(window_to, "yyyy-MM-dd")), F.lit(box)), r"[^A-Za-z0-9_.\-]", "_")
     products = reduced.withColumn("product", name).drop("k")
+    finished = f"{out_dir.rstrip('/')}/_finished"
     try:
-        existing = spark.read.parquet(out_dir).select("product").distinct()
-        products = products.join(existing, "product", "left_anti")
-    except Exception:
-        pass
-    products.write.mode("append").partitionBy("product").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+        products = products.join(spark.read.text(finished).toDF("product"), "product", "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a fault of the storage is no missing list
+    products = products.select("x", "y", "value", "product")
+    (products.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("product").parquet(out_dir))
+    exported = spark.read.schema(products.schema).parquet(out_dir)
+    windows = spark.range(spec.get("count", 1)).select(F.col("id").cast("int").alias("k")).select(name.alias("product"))
+    exported.select("product").distinct().join(windows, "product", "left_semi").write.mode("append").text(finished)
+    return exported
 
 
 DEFAULT_SPEC = {"collection": rs.VEGETATION, "dataset": "vegetation", "band": "ndvi", "reducer": "max",

@@ -35,3 +35,18 @@ def test_spec_run_is_idempotent(spark, data_root):
     first = raster.raster_composite_run(spark, tables).count()
     again = raster.raster_composite_run(spark, tables).count()
     assert first == again > 0
+
+
+def test_half_written_products_are_written_anew(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.01"
+
+    def run(folder):
+        rows = raster.run_raster_spec(spark, tables, raster.DEFAULT_SPEC, str(tmp_path / folder))
+        return sorted((r.product, r.x, r.y, r.value is None, r.value or 0.0) for r in rows.collect())
+
+    whole = run("whole")
+    assert len({r[0] for r in whole}) > 1
+    # What a run that was stopped while writing leaves behind.
+    spark.read.parquet(str(tmp_path / "whole")).limit(1).write.partitionBy("product").parquet(str(tmp_path / "stopped"))
+    assert run("stopped") == whole
+    assert run("stopped") == whole
