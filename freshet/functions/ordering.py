@@ -42,3 +42,8 @@ def rows_before_latest(df: DataFrame, column: str = "run_id") -> DataFrame:
     """Rows whose ``column`` is below its overall maximum (an anti join)."""
     latest = F.broadcast(with_max(df, column, column))
     return df.join(latest, column, "left_anti").where(F.col(column).isNotNull())
+
+
+def with_position(df: DataFrame) -> DataFrame:
+    """``df`` with each row's place in ``_pos``, for 'first row' rules; a place that it already has stays."""
+    return df if "_pos" in df.columns else df.withColumn("_pos", F.monotonically_increasing_id())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators import catalog as cat
 from freshet.sources import history_store as store
-from freshet.sources.tables import read_table
+from freshet.sources.tables import read_in_order, read_table
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def label_freshness(spark: SparkSession, tables_dir: str, as_of: str = "2026-12-
 
 
 def pending_work(spark: SparkSession, tables_dir: str, retry_misses: bool = False) -> DataFrame:
-    return cat.pending_work(read_table(spark, tables_dir, "catalog"),
+    return cat.pending_work(read_in_order(spark, tables_dir, "catalog"),
                             read_table(spark, tables_dir, "run_history"), retry_misses)
 
 

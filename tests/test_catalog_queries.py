@@ -1,3 +1,5 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from freshet.plans import catalog
@@ -25,3 +27,15 @@ def test_matches_sql(spark, data_root, scale, job, sql):
 def test_rejects_have_reasons(spark, data_root):
     bad = catalog.read_catalog_rejects(spark, f"{data_root}/odd").collect()
     assert bad and all(r.reason for r in bad)
+
+
+def test_first_url_over_several_files(spark, tmp_path):
+    """The first file counts as first, though Spark reads the larger second one before it."""
+    (tmp_path / "catalog.parquet").mkdir()
+    for name, url, copies in (("part-0", "https://h.example/first", 1), ("part-1", "https://h.example/second", 50_000)):
+        ids = ["d", *[f"other{i}" for i in range(copies)]]
+        pq.write_table(pa.table({"dataset_id": ids, "url": [url] * len(ids)}), tmp_path / "catalog.parquet" / f"{name}.parquet")
+    history = pa.table({"dataset_id": pa.array(["done"]), "last_obs_date": pa.array(["2020"])})
+    pq.write_table(history, tmp_path / "run_history.parquet")
+    rows = catalog.pending_work(spark, str(tmp_path)).where("dataset_id = 'd'").collect()
+    assert [r.url for r in rows] == ["https://h.example/first"]
