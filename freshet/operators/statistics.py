@@ -17,6 +17,8 @@ whose groups are bounded by the number of periods in a header.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,28 +215,39 @@ def map_country_codes(obs: DataFrame, places: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Variable definitions ("nodes"): property lists keyed by node id.
 
-def variable_nodes(variables: DataFrame, rules: DataFrame) -> DataFrame:
+def variable_nodes(variables: DataFrame, rules: DataFrame, rewrites: Sequence[tuple[str, str]] = (),
+                   suppresses: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Per distinct variable id, a definition node.
 
-    The text after ``_In_`` is the denominator.  The id is cut into tokens at
-    ``_``; every rule ``(needle, property, value_template)`` whose needle is a
-    substring of a token sets that property (the last such token wins), with
-    ``{value}`` in the template replaced by the token.  The display name is
-    the tokens spaced at capitals, ending in ``Population``.
+    The text after ``_In_`` is the denominator.  Both parts are cut into tokens
+    at ``_``; every rule ``(needle, property, value_template)`` whose needle is
+    a substring of a token sets that property (the last such token wins, the
+    denominator's after all others), with ``{value}`` in the template replaced
+    by the token.  The display name is the tokens spaced at capitals, ending in
+    ``Population``.
+
+    ``rewrites`` are pairs of a pattern and its replacement, applied to the
+    values in turn.  ``suppresses`` are pairs of properties: a node with the
+    first one goes without the second.
 
     Output: ``(node_id, props array<struct<pos, key, value>>)``.
     """
     v = variables.select(F.col("variable").alias("node_id")).where(F.col("node_id").isNotNull()).distinct()
     numerator = F.substring_index("node_id", "_In_", 1)
     denominator = F.when(F.col("node_id").contains("_In_"), F.expr("substring_index(node_id, '_In_', -1)"))
-    tokens = v.select("node_id", F.posexplode(F.split(numerator, "_")).alias("tpos", "token"))
+    parts = F.concat(F.split(numerator, "_"), F.coalesce(F.split(denominator, "_"), F.array().cast("array<string>")))
+    tokens = v.select("node_id", F.posexplode(parts).alias("tpos", "token"))
     matched = tokens.join(F.broadcast(rules), F.col("token").contains(F.col("needle")))
     props = matched.groupBy("node_id", "property").agg(
         F.max_by(F.struct("value_template", "token"), "tpos").alias("m"))
+    value = F.replace(F.col("m.value_template"), F.lit("{value}"), F.col("m.token"))
+    for pattern, new in rewrites:
+        value = F.regexp_replace(value, pattern, new)
     props = props.select("node_id", F.struct(
-        F.lit(10).alias("pos"), F.col("property").alias("key"),
-        F.replace(F.col("m.value_template"), F.lit("{value}"), F.col("m.token")).alias("value")).alias("p"))
+        F.lit(10).alias("pos"), F.col("property").alias("key"), value.alias("value")).alias("p"))
     rule_props = props.groupBy("node_id").agg(F.collect_list("p").alias("rule_props"))
+    for present, dropped in suppresses:
+        rule_props = rule_props.withColumn("rule_props", without_property(present, dropped))
     words = F.filter(F.split(numerator, "_"), lambda t: ~t.isin("Count", "Person", "Percent"))
     name = F.concat(F.when(numerator.startswith("Percent"), F.lit("Percentage ")).otherwise(F.lit("")),
                     F.regexp_replace(F.array_join(words, ", "), r"(\w)([A-Z])", "$1 $2"),
@@ -257,6 +270,12 @@ def variable_nodes(variables: DataFrame, rules: DataFrame) -> DataFrame:
     return out.select("node_id", props_all.alias("props"))
 
 
+def without_property(present: str, dropped: str):
+    """``rule_props`` without the property ``dropped`` where ``present`` is among them."""
+    others = F.filter("rule_props", lambda p: p["key"] != dropped)
+    return F.when(F.array_contains("rule_props.key", present), others).otherwise(F.col("rule_props"))
+
+
 def denominator_ids(nodes: DataFrame) -> DataFrame:
     """Distinct denominators referenced by nodes, as node ids."""
     refs = nodes.select(F.explode("props").alias("p")).where(F.col("p.key") == "measurementDenominator")

@@ -56,10 +56,19 @@ def test_variable_nodes(nodes):
     share, count = found["Percent_Smoker_In_Count_Person_UrbanArea"], found["Count_Person_UrbanArea_Smoker"]
     assert share["measurementDenominator"] == "dcs:Count_Person_UrbanArea" and "measurementDenominator" not in count
     assert share["healthBehavior"] == count["healthBehavior"] == "dcs:Smoker"
-    assert count["residence"] == "[UrbanArea]"
+    assert share["residence"] == count["residence"] == "[UrbanArea]"
     assert share["name"].startswith('"Percentage Smoker Among ') and share["name"].endswith(' Population"')
 
 
+def test_rewritten_and_suppressed_properties(spark, rules):
+    ids = spark.createDataFrame([("Percent_SmokerOrDrinker_In_Count_Person",), ("Count_Person_Smoker_Urban",)],
+                                "variable string")
+    found = properties(st.variable_nodes(ids, rules, [("Or(?=[A-Z])", "__")], [("residence", "healthBehavior")]))
+    assert found["Percent_SmokerOrDrinker_In_Count_Person"]["healthBehavior"] == "dcs:Smoker__Drinker"
+    urban = found["Count_Person_Smoker_Urban"]
+    assert urban["residence"] == "[Urban]" and "healthBehavior" not in urban
+
+
 def test_denominators_without_a_node(spark, nodes, rules):
     missing = st.missing_denominators(nodes, nodes.select("node_id"))
     assert [r.node_id for r in missing.collect()] == ["Count_Person_UrbanArea"]
