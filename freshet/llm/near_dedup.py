@@ -18,6 +18,8 @@ from freshet.llm.staging import stage
 BANDS, ROWS = 24, 5
 # Nodes that share a band are all compared with each other up to this many.
 SMALL_GROUP = 16
+# Counters for word runs, and how many holders of one run are joined in one part.
+COUNTERS, PART = 1 << 20, 1024
 
 _DARTS_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -144,9 +146,10 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
     without words, NULL included, are in a class of their own each.
 
     Equal texts are one node from the start.  Nodes whose signatures share a
-    band are candidates.  In a large group, copies are compared with a few
-    members instead of all: first with the one that shares most bands, mostly
-    the original, then with random ones while that still joins classes.
+    band are candidates.  In a large group, copies are first compared with a few
+    members instead of all: with the one that shares most bands, mostly the
+    original, then with random ones while that still joins classes.  What is
+    left of the group in different classes is searched in full by rare word runs.
     """
     rows = docs.select(row_key(row_id, text).alias("key"), F.col(f"`{row_id}`").alias(row_id),
                        F.md5(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("node"), F.lower(F.col(f"`{text}`")).alias("text"))
@@ -172,6 +175,14 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
         classes = stage(connected_components(links), "classes")
         pairs = pair_up(large, random_members(large, turn), classes)
 
+    rooted = large.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = stage(rooted.join(split, "band", "left_semi").select("node", "root").distinct(), "split-groups")
+    if not apart.isEmpty():
+        pairs = stage(pairs_by_rare_runs(apart, texts, words, least), "rare-run-pairs")
+        links = links.unionByName(stage(check_pairs(pairs, texts, words, least), "links"))
+        classes = stage(connected_components(links), "classes")
+
     group = F.when(F.size("bands") == 0, F.col("key")).otherwise(F.coalesce("root", "node"))
     rows = rows.join(classes, "node", "left").select("key", row_id, group.alias("group"))
     first = rows.groupBy("group").agg(F.min(F.struct(F.col(row_id).isNull(), row_id, "key")).alias("first"),
@@ -205,6 +216,84 @@ def pair_up(banded: DataFrame, members: DataFrame, classes: DataFrame | None = N
     return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
+def text_runs(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different word runs of each text, and the text of each."""
+    hashes, owners = shingles(texts, words)
+    order = np.lexsort((hashes, owners))
+    hashes, owners = hashes[order], owners[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return hashes[new], owners[new]
+
+
+def count_runs(texts: DataFrame, words: int) -> np.ndarray:
+    """In how many ``texts`` the word runs of each counter occur; a run's counter is its hash modulo ``COUNTERS``."""
+    def run(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            hashes, _ = text_runs(batch.column(0), words)
+            total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        for k in range(0, len(used), 1 << 16):
+            part = used[k:k + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["counter", "texts"])
+
+    counts = np.zeros(COUNTERS, np.uint32)
+    # As many rows as counters at most, whatever the number of texts.
+    table = texts.select("text").mapInArrow(run, "counter long, texts long").groupBy("counter").agg(
+        F.sum("texts").alias("texts")).toArrow()
+    counts[table.column("counter").to_numpy()] = np.minimum(table.column("texts").to_numpy(), 2**32 - 1)
+    return counts
+
+
+def pairs_by_rare_runs(nodes: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
+    """Pairs of ``nodes`` (``node``, ``root`` of its class) in different classes, among them all of similarity ``least`` or more.
+
+    The word runs of all texts are put in one order, rare ones first.  From the
+    first run that two texts share, both must have enough runs left for the
+    overlap that ``least`` asks of their sizes.  So a text is found by its first
+    runs only, and what a template repeats on every page mostly comes too late
+    to pair the pages up.  Runs that a single text holds are left out.
+    """
+    sized = nodes.join(nodes.groupBy("root").agg(F.count("*").alias("class_size")), "root")
+    source = stage(texts.join(sized, "node").select("text", "node", "root", "class_size"), "split-texts")
+    counts = source.sparkSession.sparkContext.broadcast(count_runs(source, words))
+    share = least / (1 + least)
+
+    def run(batches):
+        for batch in batches:
+            hashes, owners = text_runs(batch.column(0), words)
+            holders = counts.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((hashes, holders, owners))
+            hashes, holders = hashes[order], holders[order]
+            size = np.bincount(owners, minlength=batch.num_rows)
+            left = np.cumsum(size)[owners] - np.arange(len(owners))
+            use = (left >= least * size[owners] - 1e-6) & (holders > 1)
+            rows = batch.select([1, 2, 3]).take(pa.array(owners[use]))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(hashes[use].view(np.int64)), pa.array(size[owners[use]]), pa.array(left[use])],
+                names=["node", "root", "class_size", "run", "size", "left"])
+
+    runs = stage(source.mapInArrow(run, "node string, root string, class_size long, run long, size long, left long"), "rare-runs")
+    held = runs.groupBy("run").agg(F.count("*").alias("holders"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                   F.max(F.struct("class_size", "root"))["root"].alias("main")).where("low != high")
+    # Members of a run's largest class meet the other classes only; runs with many holders are joined in parts.
+    runs = runs.join(held, "run").withColumn("parts", F.ceil(F.col("holders") / PART).cast("int")).withColumn(
+        "inner", F.col("root") == F.col("main"))
+    shorter = runs.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).select(
+        "run", "inner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("node").alias("a"),
+        F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("left").alias("left_a"))
+    longer = runs.select("run", F.explode(F.when(F.col("inner"), F.array(F.lit(False))).otherwise(
+        F.array(F.lit(False), F.lit(True)))).alias("inner"), F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
+        "node", "root", "size", "left")
+    enough = share * (F.col("size_a") + F.col("size")) - 1e-6
+    return (shorter.join(longer, ["run", "inner", "part"])
+            .where((F.col("root_a") != F.col("root")) & (F.col("size_a") <= F.col("size"))
+                   & (F.least("left_a", "left") >= enough))
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("node")).distinct()
+            .withColumnRenamed("node", "b"))
+
+
 def keep_one_of_each(docs: DataFrame, text: str = "text", row_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` with only the first row of each class of near duplicates; rows repeated with their id count once."""
     classes = near_duplicate_classes(docs, text, row_id, **options)

@@ -62,6 +62,21 @@ def test_large_group_and_odd_rows(spark):
     assert near_dedup.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_close_pairs_among_pages_of_one_template(spark):
+    draw = random.Random(8)
+    template = [f"t{k}" for k in range(176)]
+    pages = {i: template + [f"p{i}x{k}" for k in range(24)] for i in range(600)}
+    for i in range(0, 600, 60):
+        pages[i + 1] = template + pages[i][176:180] + pages[i + 1][180:]
+    ids = list(pages)
+    draw.shuffle(ids)
+    texts = {i: " ".join(pages[i]) for i in ids}
+    want = classes_by_hand(texts)
+    assert len(set(want.values())) == 590
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == want
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_signatures_agree_as_often_as_the_sets_are_similar(weighted):
     draw = np.random.default_rng(1)
