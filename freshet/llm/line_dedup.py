@@ -46,7 +46,8 @@ class LineIndex:
 
     ``references`` has one row for each document and line key, ``shared`` the
     number of documents and the smallest document id of keys that several hold.
-    ``filters`` has the cuckoo filters of all keys, one or more to a shard.
+    ``filters`` has the cuckoo filters of all keys, one or more to a shard, and
+    ``places`` the number of the filter that each key was added to.
     Each change gives a new index and leaves this one as it is.
 
     Documents without an id hold no lines and lose none.  Rows that repeat an id
@@ -56,6 +57,7 @@ class LineIndex:
     references: DataFrame
     shared: DataFrame
     filters: DataFrame
+    places: DataFrame
     min_chars: int = 10
 
     @classmethod
@@ -64,25 +66,33 @@ class LineIndex:
             return spark.createDataFrame([], schema)
 
         return cls(table(f"key binary, doc {id_type}"), table(f"key binary, docs long, first {id_type}"),
-                   table("shard int, filter binary"), min_chars)
+                   table("shard int, place int, filter binary"), table("key binary, place int"), min_chars)
 
     def insert(self, docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> LineIndex:
         """The index with the lines of ``docs``, whose ids are new to it.
 
         Only keys that a filter knows are looked up among the old references.
+        Those not found there were known by mistake and are added like the others.
         """
         new = stage(line_references(docs, text, row_id, self.min_chars), "line-references")
-        counts = new.groupBy("key").agg(F.count("*").alias("docs"), F.min("doc").alias("first"))
-        probed = stage(self._filtered(counts, update_filters), "line-filters")
-        counts = probed.where("key IS NOT NULL")
-        known = counts.where("known")
-        old = (self.references.join(known.select("key"), "key", "left_semi")
-               .groupBy("key").agg(F.count("*").alias("docs"), F.min("doc").alias("first")))
-        merged = (counts.select("key", "docs", "first").unionByName(old) if self.references.limit(1).count() else counts)
+        counts = new.groupBy("key").agg(F.count("*").alias("docs"), F.min("doc").alias("first")).withColumns(
+            {"known": F.lit(False), "place": F.lit(None).cast("int")})
+        old = None
+        if not self.references.isEmpty():
+            counts = stage(self._filtered(counts, probe_filters).drop("filter"), "probed-lines")
+            old = stage(self.references.join(counts.where("known").select("key"), "key", "left_semi")
+                        .groupBy("key").agg(F.count("*").alias("docs"), F.min("doc").alias("first")), "known-lines")
+            counts = counts.drop("known").join(old.select("key", F.lit(True).alias("known")), "key", "left").withColumn(
+                "known", F.coalesce("known", F.lit(False)))
+        filled = stage(self._filtered(counts, update_filters), "line-filters")
+        counts = filled.where("key IS NOT NULL")
+        merged = counts.select("key", "docs", "first")
+        merged = merged if old is None else merged.unionByName(old)
         shared = merged.groupBy("key").agg(F.sum("docs").alias("docs"), F.min("first").alias("first")).where("docs > 1")
-        shared = self.shared.join(known.select("key"), "key", "left_anti").unionByName(shared)
+        shared = self.shared.join(counts.where("known").select("key"), "key", "left_anti").unionByName(shared)
         return LineIndex(self.references.unionByName(new), stage(shared, "shared-lines"),
-                         probed.where("key IS NULL").select("shard", "filter"), self.min_chars)
+                         filled.where("key IS NULL").select("shard", "place", "filter"),
+                         self.places.unionByName(counts.where("NOT known").select("key", "place")), self.min_chars)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """The index as if the documents with these ids (first column) had never been inserted."""
@@ -92,17 +102,19 @@ class LineIndex:
         left = stage(kept.join(touched, "key", "left_semi").groupBy("key").agg(
             F.count("*").alias("docs"), F.min("doc").alias("first")), "line-counts")
         shared = self.shared.join(touched, "key", "left_anti").unionByName(left.where("docs > 1"))
-        lost = touched.join(left, "key", "left_anti").select("key", F.lit(0).cast("long").alias("docs"),
-                                                             F.lit(None).cast(kept.schema["doc"].dataType).alias("first"))
-        filters = self._filtered(lost, shrink_filters).where("key IS NULL").select("shard", "filter")
-        return LineIndex(kept, stage(shared, "shared-lines"), stage(filters, "line-filters"), self.min_chars)
+        lost = stage(touched.join(left, "key", "left_anti").join(self.places, "key"), "lost-lines")
+        places = stage(self.places.join(lost, "key", "left_anti"), "line-places")
+        lost = lost.withColumns({"docs": F.lit(0).cast("long"), "first": F.lit(None).cast(kept.schema["doc"].dataType),
+                                 "known": F.lit(True)})
+        filters = self._filtered(lost, shrink_filters).where("key IS NULL").select("shard", "place", "filter")
+        return LineIndex(kept, stage(shared, "shared-lines"), stage(filters, "line-filters"), places, self.min_chars)
 
     def _filtered(self, counts: DataFrame, change) -> DataFrame:
-        """``counts`` with ``known``, and rows without a key that hold the shards' changed filters."""
+        """``counts`` with new ``known`` and ``place``, and rows without a key that hold the shards' changed filters."""
         kind = counts.schema["first"].dataType.simpleString()
         shard = F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int")
         return (counts.withColumn("shard", shard).groupBy("shard").cogroup(self.filters.groupBy("shard"))
-                .applyInArrow(change, f"shard int, key binary, docs long, first {kind}, known boolean, filter binary"))
+                .applyInArrow(change, f"shard int, key binary, docs long, first {kind}, known boolean, place int, filter binary"))
 
     def drop_repeated(self, docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
         """``docs`` (all inserted) without the lines that a document with a smaller id holds.
@@ -121,7 +133,7 @@ def shard_hashes(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table.column("key").to_pylist()), np.uint64)[::2]
 
 
-def changed(counts: pa.Table, known: np.ndarray, shard: int, filters: list[CuckooFilter]) -> pa.Table:
+def changed(counts: pa.Table, known: np.ndarray, places: list, shard: int, filters: list[CuckooFilter]) -> pa.Table:
     n, m = counts.num_rows, len(filters)
     docs, first = counts.column("docs"), counts.column("first")
     return pa.table({
@@ -130,35 +142,45 @@ def changed(counts: pa.Table, known: np.ndarray, shard: int, filters: list[Cucko
         "docs": pa.chunked_array([*docs.chunks, pa.nulls(m, docs.type)]),
         "first": pa.chunked_array([*first.chunks, pa.nulls(m, first.type)]),
         "known": pa.array([*known.tolist(), *[None] * m], pa.bool_()),
+        "place": pa.array([*places, *range(m)], pa.int32()),
         "filter": pa.array([None] * n + [f.to_bytes() for f in filters], pa.binary())})
 
 
-def update_filters(key: tuple, counts: pa.Table, filters: pa.Table) -> pa.Table:
-    """Look up one shard's keys and add the unknown ones, to the filter with most room or to a new one."""
-    held = [CuckooFilter(table=f) for f in filters.column("filter").to_pylist()]
+def open_filters(filters: pa.Table) -> list[CuckooFilter]:
+    """One shard's filters in the order of their numbers."""
+    return [CuckooFilter(table=f) for f in filters.sort_by("place").column("filter").to_pylist()]
+
+
+def probe_filters(key: tuple, counts: pa.Table, filters: pa.Table) -> pa.Table:
+    """Look up one shard's keys."""
     hashes = shard_hashes(counts)
     known = np.zeros(len(hashes), bool)
-    for f in held:
+    for f in open_filters(filters):
         known |= f.contains(hashes)
-    fresh = hashes[~known]
-    target = max(held, key=CuckooFilter.room, default=None)
-    if len(fresh) and (target is None or target.room() < len(fresh)):
-        target = CuckooFilter(2 * len(fresh))
-        held.append(target)
+    return changed(counts, known, [None] * len(hashes), key[0].as_py(), [])
+
+
+def update_filters(key: tuple, counts: pa.Table, filters: pa.Table) -> pa.Table:
+    """Add one shard's unknown keys to the filter with most room or to a new one."""
+    held = open_filters(filters)
+    known = np.array(counts.column("known").to_pylist(), bool)
+    fresh = shard_hashes(counts)[~known]
+    place = max(range(len(held)), key=lambda i: held[i].room(), default=None)
+    if len(fresh) and (place is None or held[place].room() < len(fresh)):
+        place = len(held)
+        held.append(CuckooFilter(2 * len(fresh)))
     if len(fresh):
-        target.add(fresh)
-    return changed(counts, known, key[0].as_py(), held)
+        held[place].add(fresh)
+    return changed(counts, known, [None if k else place for k in known], key[0].as_py(), held)
 
 
 def shrink_filters(key: tuple, counts: pa.Table, filters: pa.Table) -> pa.Table:
-    """Take one shard's keys out of the filters that hold them."""
-    held = [CuckooFilter(table=f) for f in filters.column("filter").to_pylist()]
-    hashes = shard_hashes(counts)
-    for f in held:
-        found = f.contains(hashes)
-        f.remove(hashes[found])
-        hashes = hashes[~found]
-    return changed(counts, np.ones(counts.num_rows, bool), key[0].as_py(), held)
+    """Take one shard's keys out of the filters that they were added to."""
+    held = open_filters(filters)
+    hashes, places = shard_hashes(counts), np.array(counts.column("place").to_pylist(), int)
+    for i, f in enumerate(held):
+        f.remove(hashes[places == i])
+    return changed(counts, np.ones(counts.num_rows, bool), places.tolist(), key[0].as_py(), held)
 
 
 def remove_lines(docs: DataFrame, text: str, min_chars: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from freshet.llm import jobs
+from freshet.llm import jobs, line_dedup
 from freshet.llm.cuckoo import CuckooFilter
 from freshet.llm.line_dedup import LineIndex
 
@@ -55,6 +55,20 @@ def test_inserting_and_deleting_in_turns(spark):
     assert LineIndex.empty(spark).insert(frame([])).drop_repeated(frame([])).count() == 0
 
 
+def test_line_that_a_filter_takes_for_another(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARDS", 1)
+    seen = {}
+    for i in range(100_000):
+        line = f"a long line {i}"
+        mark = int.from_bytes(line_dedup.line_key(line.encode(), 10)[:8], "little")
+        if (twin := seen.setdefault((mark >> 48, mark % 16), line)) != line:
+            break
+    frame = lambda i, text: spark.createDataFrame([(i, text)], "doc_id long, text string")
+    index = LineIndex.empty(spark).insert(frame(1, twin)).insert(frame(2, line)).delete(frame(1, twin)).insert(frame(3, line))
+    docs = frame(2, line).union(frame(3, line))
+    assert {r.doc_id: r.n_dropped for r in index.drop_repeated(docs).collect()} == {2: 0, 3: 1}
+
+
 def test_filter_finds_what_it_holds():
     hashes = np.random.default_rng(5).integers(0, 2**63, 60_000, dtype=np.uint64) * np.uint64(2)
     f = CuckooFilter(40_000)
