@@ -33,8 +33,11 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secret spans of every document, by fixed patterns and by the character model fitted on this corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = secret_scan.fit_character_model(stage(secret_scan.labelled_strings(docs), "secret-samples"))
-    found = secret_scan.find_secrets(docs, model).drop("text")
+    samples = stage(secret_scan.labelled_strings(docs), "secret-samples")
+    held_out = secret_scan.held_out(F.col("value"))
+    model = secret_scan.fit_character_model(samples.where(~held_out))
+    least = secret_scan.fit_threshold(samples.where(held_out), model)
+    found = secret_scan.find_secrets(docs, model, least=least).drop("text")
     fixed = F.filter("secrets", lambda s: s["kind"] != "random")
 
     def count(kind: str):

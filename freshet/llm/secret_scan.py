@@ -110,17 +110,44 @@ def randomness(value: Column, model: list[float]) -> Column:
     return walked["sum"] / F.greatest(F.length(value) - 1, F.lit(1))
 
 
+def held_out(value: Column) -> Column:
+    """Whether a labelled string is in the quarter that sets the threshold instead of fitting the model."""
+    return F.pmod(F.xxhash64(value), F.lit(4)) == 0
+
+
+def fit_threshold(samples: DataFrame, model: list[float], default: float = 0.5) -> float:
+    """The score above 0 that best parts the secret strings of ``samples`` from the others.
+
+    Both labels weigh the same.  Of equally good scores it is the middle one;
+    ``default`` if a label has no string of the length that is judged.
+    """
+    steps = 20
+    scored = samples.where(F.col("value").rlike(f"^{TOKEN}$")).select(
+        "secret", F.floor(randomness(F.col("value"), model) * steps).cast("int").alias("step"))
+    # Scores are logarithms of ratios of counts, so there are a few hundred steps at most.
+    counts = {(r.secret, r.step): r["count"] for r in scored.groupBy("secret", "step").count().collect()}
+    total = {label: sum(n for (k, _), n in counts.items() if k == label) for label in (True, False)}
+    if not all(total.values()):
+        return default
+
+    def gain(least: int) -> float:
+        return sum(n / total[k] * (1 if k else -1) for (k, step), n in counts.items() if step >= least)
+
+    gains = {least: round(gain(least), 9) for least in range(1, max(2, max(step for _, step in counts) + 1))}
+    best = [least for least, g in gains.items() if g == max(gains.values())]
+    return best[len(best) // 2] / steps
+
+
 def find_secrets(docs: DataFrame, model: list[float], text: str = "text", least: float = 0.5) -> DataFrame:
     """``docs`` with ``secrets``: spans of ``start``, ``end`` (code points, end exclusive), ``kind`` and ``value``.
 
     The fixed patterns give the kinds ``assign``, ``access`` and ``hex``.  The
-    model adds the kind ``random``: strings with letters and digits whose mean
-    log-likelihood ratio is ``least`` or more and that touch no other span.
+    model adds the kind ``random``: long strings whose mean log-likelihood
+    ratio is ``least`` or more and that touch no other span.
     Spans are in order of their start.  NULL and empty texts have none.
     """
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    mixed = r"(?=.*[0-9])(?=.*[A-Za-z])"
-    guessed = match_spans(t, TOKEN, "random", lambda v: v.rlike(mixed) & (randomness(v, model) >= least))
+    guessed = match_spans(t, TOKEN, "random", lambda v: randomness(v, model) >= least)
     found = docs.withColumn("_fixed", pattern_spans(t)).withColumn("_guessed", guessed)
     apart = F.filter("_guessed", lambda g: ~F.exists("_fixed", lambda f: (f["start"] < g["end"]) & (g["start"] < f["end"])))
     return found.withColumn("secrets", sort_spans(F.concat("_fixed", apart))).drop("_fixed", "_guessed")
