@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm import (decontamination, line_dedup, near_dedup, secret_scan, sharding, source_mix, suffix_dedup,
-                         token_counts, toxicity, vector_search)
+from freshet.llm import (decontamination, line_dedup, manifest, near_dedup, secret_scan, sharding, source_mix,
+                         suffix_dedup, token_counts, toxicity, vector_search)
 from freshet.llm.staging import stage
 from freshet.sources.tables import read_table
 
@@ -98,3 +99,22 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                     F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verify_document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and whether each still leads to its root after some texts were altered.
+
+    In every fifth document, by a hash of its id, the capital letters A-Z are made small.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, small).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*columns, F.col("text")).alias("digest"),
+                         manifest.row_digest(*columns, altered).alias("altered"))
+    built = manifest.Manifest.build(leaves, "source", ["doc_id"])
+    root = F.lit(built.root)
+    folded = built.rows.withColumn("folded_root", manifest.fold(F.col("altered"), F.col("proof")))
+    return folded.select("doc_id", F.col("digest").alias("leaf"), "subroot", root.alias("root"),
+                         F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == root).alias("verified"))
