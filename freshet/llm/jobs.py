@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm import (decontamination, line_dedup, manifest, near_dedup, secret_scan, sharding, source_mix,
+from freshet.llm import (decontamination, line_dedup, manifest, near_dedup, phrases, secret_scan, sharding, source_mix,
                          suffix_dedup, token_counts, toxicity, vector_search)
 from freshet.llm.staging import stage
 from freshet.sources.tables import read_table
@@ -118,3 +118,8 @@ def verify_document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folded.select("doc_id", F.col("digest").alias("leaf"), "subroot", root.alias("root"),
                          F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == root).alias("verified"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language of the documents."""
+    return phrases.top_collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))

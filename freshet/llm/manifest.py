@@ -27,13 +27,14 @@ def row_digest(*columns: Column) -> Column:
 
 
 def number_leaves(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` with their place ``at`` (gapless from 0) in their ``tree`` by ``order``, and the tree's size ``n``.
+    """``rows`` with their place ``at`` (gapless from 0) in their ``tree`` by ``order``, then ``digest``, and the
+    tree's size ``n``.
 
     Rows are range-partitioned by tree and order, so a tree of any size spreads
     over many tasks.  Only one count per tree and partition is summed up.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = stage(rows.repartitionByRange(tasks, "tree", *order).sortWithinPartitions("tree", *order)
+    placed = stage(rows.repartitionByRange(tasks, "tree", *order).sortWithinPartitions("tree", *order, "digest")
                    .withColumn("place", F.monotonically_increasing_id()), "leaves")
     placed = placed.withColumn("part", F.shiftright("place", 33))
     tree = Window.partitionBy("tree")
@@ -136,7 +137,7 @@ class Manifest:
         tree = F.coalesce(F.concat(F.lit("="), F.col(f"`{group}`").cast("string")), F.lit(""))
         kept = rows.drop("tree", "n", "at", "proof", "subroot", "place", "part", "first", "before", "run", "siblings",
                          "rest", "members")
-        leaves = number_leaves(kept.withColumn("tree", tree), [*dict.fromkeys([*order, "digest"])])
+        leaves = number_leaves(kept.withColumn("tree", tree), order)
         levels, subroots = grow(leaves)
         tops = number_leaves(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("of"), F.col("root").alias("digest")),
                              ["of"])
