@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm import (decontamination, line_dedup, manifest, near_dedup, phrases, secret_scan, sharding, source_mix,
-                         suffix_dedup, token_counts, toxicity, vector_search)
+from freshet.llm import (decontamination, line_dedup, manifest, near_dedup, personal_data, phrases, secret_scan,
+                         sharding, source_mix, suffix_dedup, token_counts, toxicity, vector_search)
 from freshet.llm.staging import stage
 from freshet.sources.tables import read_table
 
@@ -123,3 +123,20 @@ def verify_document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 firmest phrases of two to four words in each language of the documents."""
     return phrases.top_collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts of complete addresses and numbers, and all spans found."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs), keep_text=False)
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("personal", lambda s: s["kind"].isin(personal_data.KINDS))
+    counts = [count(k) for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(fixed), 256).alias("base_sha256"),
+                        written(F.col("personal")).alias("spans"))
