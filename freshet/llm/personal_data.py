@@ -52,6 +52,8 @@ _OFFSETS = np.cumsum([0, *FEATURES[:-1]])
 _MARKS = 2
 # What the fit starts from, and keeps where the sample says nothing: forms of one key carry one label.
 SAME_LABEL = 4.0
+# How much a pattern's finding adds to the score of its label: strong, but a row of dates can look like a card.
+PATTERN_WEIGHT = 5.0
 
 
 def passes_luhn(digits: str) -> bool:
@@ -200,8 +202,7 @@ class PersonalDataModel:
         """The probability of each label for each token, by loopy message passing over all links of its text."""
         node = self.node[field.features + _OFFSETS].sum(axis=1)
         known = field.label > 0
-        node[known] = -50.0
-        node[known, field.label[known]] = 0.0
+        node[known, field.label[known]] += PATTERN_WEIGHT
         source, target = np.concatenate([field.a, field.b]), np.concatenate([field.b, field.a])
         weight = np.exp(self.link)[np.concatenate([field.kind, field.kind])]
         back = np.roll(np.arange(len(source)), len(field.a))
