@@ -16,8 +16,6 @@ from freshet.llm.staging import stage
 
 # A pair of similarity s shares a band with probability 1 - (1 - s**ROWS)**BANDS: 0.9999 at 0.8.
 BANDS, ROWS = 24, 5
-# Nodes that share a band are all compared with each other up to this many.
-SMALL_GROUP = 16
 # Counters for word runs, and how many holders of one run are joined in one part.
 COUNTERS, PART = 1 << 20, 1024
 
@@ -146,10 +144,10 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
     without words, NULL included, are in a class of their own each.
 
     Equal texts are one node from the start.  Nodes whose signatures share a
-    band are candidates.  In a large group, copies are first compared with a few
-    members instead of all: with the one that shares most bands, mostly the
-    original, then with random ones while that still joins classes.  What is
-    left of the group in different classes is searched in full by rare word runs.
+    band are candidates.  Each is first compared with one member of the band
+    only, the one that shares most bands, mostly the original.  Groups of a band
+    that are then still in different classes are searched in full by rare word
+    runs.  So the pairs compared grow with a group's size, not with its square.
     """
     rows = docs.select(row_key(row_id, text).alias("key"), F.col(f"`{row_id}`").alias(row_id),
                        F.md5(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("node"), F.lower(F.col(f"`{text}`")).alias("text"))
@@ -166,22 +164,12 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
     hubs = banded.join(reach, "node").groupBy("band").agg(F.max_by("node", F.struct("reach", "node")).alias("a"))
     links = stage(check_pairs(pair_up(banded, hubs), texts, words, least), "links")
     classes = stage(connected_components(links), "classes")
-    small, large = banded.where(F.col("members") <= SMALL_GROUP), banded.where(F.col("members") > SMALL_GROUP)
-    pairs = pair_up(small, small.select("band", F.col("node").alias("a")), classes).unionByName(
-        pair_up(large, random_members(large, 0), classes))
-    turn = 0
-    while not (found := stage(check_pairs(pairs, texts, words, least), "links")).isEmpty():
-        links, turn = links.unionByName(found), turn + 1
-        classes = stage(connected_components(links), "classes")
-        pairs = pair_up(large, random_members(large, turn), classes)
-
-    rooted = large.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = banded.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = stage(rooted.join(split, "band", "left_semi").select("node", "root").distinct(), "split-groups")
-    if not apart.isEmpty():
-        pairs = stage(pairs_by_rare_runs(apart, texts, words, least), "rare-run-pairs")
-        links = links.unionByName(stage(check_pairs(pairs, texts, words, least), "links"))
-        classes = stage(connected_components(links), "classes")
+    pairs = stage(pairs_by_rare_runs(apart, texts, words, least), "rare-run-pairs")
+    known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    classes = stage(connected_components(known.unionByName(check_pairs(pairs, texts, words, least))), "classes")
 
     group = F.when(F.size("bands") == 0, F.col("key")).otherwise(F.coalesce("root", "node"))
     rows = rows.join(classes, "node", "left").select("key", row_id, group.alias("group"))
@@ -197,23 +185,10 @@ def row_key(row_id: str, text: str) -> Column:
                           F.coalesce(F.concat(F.lit("t"), F.col(f"`{text}`")), F.lit("-"))))
 
 
-def random_members(banded: DataFrame, turn: int) -> DataFrame:
-    """Two members (``a``) of every band, others in each turn."""
-    draws = [F.min_by("node", F.xxhash64(F.lit(2 * turn + i), "band", "node")) for i in (0, 1)]
-    return banded.groupBy("band").agg(F.array(*draws).alias("a")).select("band", F.explode("a").alias("a"))
-
-
-def pair_up(banded: DataFrame, members: DataFrame, classes: DataFrame | None = None) -> DataFrame:
-    """Distinct pairs of a node and one of the ``members`` (``a``) of a band it is in; given ``classes``, only pairs
-    across two of them."""
-    pairs = banded.join(members, "band").where("a != node").select(
+def pair_up(banded: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct pairs of a node and one of the ``members`` (``a``) of a band it is in."""
+    return banded.join(members, "band").where("a != node").select(
         F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    if classes is None:
-        return pairs
-    for side in ("a", "b"):
-        of = classes.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        pairs = pairs.join(of, side, "left")
-    return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
 def text_runs(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
