@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,9 @@ from freshet.llm.arrow_text import add_text_columns
 # Characters encoded at once; longer texts are split where no token can span the cut.
 PIECE_CHARS = 1 << 16
 
+# Blanks in a row from which on the fast encoder could exceed its stack.
+LONG_BLANK = re.compile(r"\s{100000}")
+
 # How byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -81,7 +85,13 @@ def load_counter(path: str):
         fast = byte_level_encoding(json.load(file))
     if fast is None:
         return lambda parts: [len(tokenizer.encode("".join(parts), add_special_tokens=False))]
-    return lambda parts: [fast.encode_to_numpy(p, allowed_special="all").size for p in parts]
+
+    def count(part: str) -> int:
+        if len(part) >= 100_000 and LONG_BLANK.search(part):
+            return len(tokenizer.encode(part, add_special_tokens=False))
+        return fast.encode_to_numpy(part, allowed_special="all").size
+
+    return lambda parts: [count(p) for p in parts]
 
 
 def byte_level_encoding(spec: dict):

@@ -19,7 +19,7 @@ def test_every_document_counted_as_by_the_library(spark, tables, documents):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_odd_texts(spark, name):
     # Texts made up for the test: empty, missing, special strings, long runs without a safe place to cut.
-    texts = [None, "", " ", "a  b\n\n c", "x<|endoftext|>y", "a" * 70_000, " " * 200_000, "it's  12 o'clock \r\n" * 9_000]
+    texts = [None, "", " ", "a  b\n\n c", "x<|endoftext|>y", "a" * 70_000, " " * 200_000, " " * 2_000_000, "a" + "\n" * 1_200_000 + "b", "it's  12 o'clock \r\n" * 9_000]
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     df = spark.createDataFrame([(t, 1) for t in texts], "text string, n_tokens int")
     got = [r.n_tokens for r in token_counts.count_tokens(df, path).select("text", "n_tokens").collect()]
