@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.operators import rain
 from freshet.operators import raster as rs
 from freshet.sources import history_store as store
 from freshet.sources.tables import read_table
@@ -60,6 +61,14 @@ def vegetation_peak_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.vegetation_peak_dates(_pixels(spark, tables_dir))
 
 
+def rain_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rain.rain_events(_pixels(spark, tables_dir))
+
+
+def rolling_rainfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rain.rolling_rainfall(_pixels(spark, tables_dir))
+
+
 def run_raster_spec(spark: SparkSession, tables_dir: str, spec: dict, out_dir: str) -> DataFrame:
     """Apply a raster spec: band, dates, bounds, reduce per period, threshold, mask, export.
 
@@ -200,3 +209,12 @@ SELECT x, y, CAST(year(ts) AS INT) AS year, max(value) AS peak_value,
 FROM pixels WHERE collection = 'SAT/VEG_16D' AND band = 'ndvi' AND value IS NOT NULL
 GROUP BY ALL
 """
+
+ROLLING_RAINFALL_SQL = """
+WITH r AS (SELECT ts, x, y, value FROM pixels WHERE collection = 'SAT/RAIN_DAILY' AND band = 'precip'
+             AND value IS NOT NULL AND NOT isnan(value)),
+w AS (SELECT CAST(DATE '2023-01-01' + to_days(7 * k) AS DATE) AS s, CAST(DATE '2023-01-31' + to_days(7 * k) AS DATE) AS e
+      FROM range(0, 5000) t(k))
+SELECT w.s AS window_start, w.e AS window_end, x, y, sum(value) AS total, count(*) AS images
+FROM r JOIN w ON r.ts >= w.s AND r.ts < w.e GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.sources import history_store as store
-from freshet.streaming import freshness
+from freshet.streaming import freshness, session_monitor
 
 
 def _source(tables_dir: str, name: str) -> str:
@@ -26,6 +26,13 @@ def assemble_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      f"{root}/checkpoint")
 
 
+def monitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome, duration and tools of every agent session, from the event table read as a stream (resumable)."""
+    root = f"{store.store_root(spark, tables_dir)}/monitor_sessions"
+    return session_monitor.monitor_sessions(spark, _source(tables_dir, "session_events"), f"{root}/log",
+                                            f"{root}/checkpoint")
+
+
 # The batch result the stream must equal: per dataset the row with the
 # greatest run date, then run id; the other fields only order differing rows
 # of one run.
@@ -38,4 +45,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY run_date DES
 WHERE rn = 1
 """
 
-__all__ = ["stream_freshness", "assemble_sessions_stream", "STREAM_FRESHNESS_SQL"]
+MONITOR_SESSIONS_SQL = """
+WITH e AS (SELECT session_id, seq, min(ts) AS ts, min(line) AS line FROM session_events GROUP BY ALL),
+s AS (SELECT *, min(ts) OVER (PARTITION BY session_id) AS started,
+        CASE WHEN json_valid(line) AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT' THEN line END AS j FROM e),
+k AS (SELECT *, j ->> '$.type' AS kind FROM s WHERE ts <= started + INTERVAL 300 SECOND),
+f AS (SELECT session_id, min(seq) AS end_seq, arg_min(ts, seq) AS end_ts FROM k WHERE kind = 'agent_end' GROUP BY 1)
+SELECT k.session_id, started, CASE WHEN end_seq IS NULL THEN 'timed_out' ELSE 'ended' END AS outcome,
+  coalesce(CAST(floor(epoch_us(end_ts - started) / 1000000) AS BIGINT), 300) AS seconds,
+  count(*) FILTER (WHERE kind = 'tool_start' AND (end_seq IS NULL OR seq < end_seq)) AS tool_starts,
+  (max({'seq': seq, 'tool': j ->> '$.tool'}) FILTER (WHERE kind = 'tool_start' AND (end_seq IS NULL OR seq < end_seq))).tool AS last_tool
+FROM k LEFT JOIN f ON k.session_id = f.session_id GROUP BY k.session_id, started, end_seq, end_ts
+"""
+
+__all__ = ["stream_freshness", "assemble_sessions_stream", "monitor_sessions", "STREAM_FRESHNESS_SQL", "MONITOR_SESSIONS_SQL"]
