@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import math
 import re
 
 from pyspark.sql import DataFrame
@@ -160,6 +161,18 @@ def window_index(ts, start: dt.date, months: int):
     return F.when(ts < lower, raw - 1).otherwise(raw)
 
 
+def period_windows(ts, start: dt.date, period: str):
+    """The number k of the window ``[start + k periods, start + (k+1) periods)`` that holds ``ts``, and a function
+    from k to the day on which window k starts."""
+    n, unit = parse_period(period)
+    first = F.lit(start.isoformat()).cast("date")
+    if unit in ("D", "W"):
+        days = n * (7 if unit == "W" else 1)
+        return F.floor(F.datediff(ts, first) / days).cast("int"), lambda k: F.date_add(first, k * days)
+    months = n * (12 if unit == "Y" else 1)
+    return window_index(ts, start, months), lambda k: F.add_months(first, k * months)
+
+
 def composite_by_period(pixels: DataFrame, start: str = "2023-01-01", period: str = "P1M", count: int = 24,
                         collection: str = RAINFALL, band: str = "precip") -> DataFrame:
     """Per time window and pixel: total and number of daily values.
@@ -167,16 +180,11 @@ def composite_by_period(pixels: DataFrame, start: str = "2023-01-01", period: st
     Windows are ``[start + k periods, start + (k+1) periods)`` for k < count;
     the window is computed from each row's time, so no join is needed.
     """
-    n, unit = parse_period(period)
-    if unit not in ("M", "Y"):
-        raise ValueError("composite periods are months or years")
-    months = n * (12 if unit == "Y" else 1)
-    s = dt.date.fromisoformat(start)
     rows = pixels.where((F.col("collection") == collection) & (F.col("band") == band) & F.col("value").isNotNull())
-    k = window_index(F.col("ts"), s, months)
+    k, first_day = period_windows(F.col("ts"), dt.date.fromisoformat(start), period)
     keyed = rows.withColumn("k", k).where((F.col("k") >= 0) & (F.col("k") < count))
     return keyed.groupBy("k", "x", "y").agg(F.sum("value").alias("total"), F.count("value").alias("days")).select(
-        F.add_months(F.lit(start).cast("date"), F.col("k") * months).alias("window_start"), "x", "y",
+        first_day(F.col("k")).alias("window_start"), "x", "y",
         "total", F.col("days").cast("long"))
 
 
@@ -187,6 +195,21 @@ def resample_raster(pixels: DataFrame, k: int = 4) -> DataFrame:
         F.avg("value").alias("value"), F.count("value").alias("pixels"))
 
 
+# Metres of one degree of latitude.
+DEGREE_METRES = 111_320
+
+
+def resample_to_scale(rows: DataFrame, keys: list[str], scale: float, lat0: float) -> DataFrame:
+    """Average ``value`` over square cells of ``scale`` metres, numbered ``x`` (eastwards) and ``y`` (northwards).
+
+    Cells are as wide as at latitude ``lat0``.  A pixel larger than a cell keeps its
+    own value in the cell of its centre.
+    """
+    east = DEGREE_METRES * math.cos(math.radians(lat0)) / scale
+    return rows.groupBy(*keys, F.floor(F.col("lng") * east).cast("int").alias("x"),
+                        F.floor(F.col("lat") * (DEGREE_METRES / scale)).cast("int").alias("y")).agg(F.avg("value").alias("value"))
+
+
 def land_cover_mask(pixels: DataFrame, day: str = "2024-01-01", low: float = 3, high: float = 8) -> DataFrame:
     """``(x, y, mask)``: 1 where the land-cover class on ``day`` lies in ``[low, high]``."""
     cover = pixels.where((F.col("collection") == LAND_COVER) & (F.col("band") == "cover")

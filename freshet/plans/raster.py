@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,26 +72,22 @@ def rolling_rainfall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_raster_spec(spark: SparkSession, tables_dir: str, spec: dict, out_dir: str) -> DataFrame:
-    """Apply a raster spec: band, dates, bounds, reduce per period, threshold, mask, export.
+    """Apply a raster spec: band, dates, bounds, reduce per period, threshold, mask, resample to ``scale`` metres, export.
 
     Each period's composite is clipped to the box and written under a product
     name made of dataset, band, reducer, mask, scale, dates and box.  Finished
     products are listed in ``_finished`` and skipped by a rerun, which writes
     half-written ones anew.  Returns every exported pixel with its product.
     """
-    import datetime as dt
     pixels = _pixels(spark, tables_dir)
     rows = rs.select_bands(pixels, spec["collection"], spec["band"], spec.get("filter"), spec.get("type", "float"),
                            keep=("lat", "lng"))
     lat0, lat1, lng0, lng1 = rs.bounding_box(spec["bounds"])
     rows = rows.where(F.col("lat").between(lat0, lat1) & F.col("lng").between(lng0, lng1))
-    start = dt.date.fromisoformat(spec["start"])
-    n, unit = rs.parse_period(spec.get("period", "P1M"))
-    months = n * (12 if unit == "Y" else 1)
-    k = rs.window_index(F.col("ts"), start, months)
+    k, first_day = rs.period_windows(F.col("ts"), dt.date.fromisoformat(spec["start"]), spec.get("period", "P1M"))
     rows = rows.withColumn("k", k).where((F.col("k") >= 0) & (F.col("k") < spec.get("count", 1)))
     reducer = spec.get("reducer", "mean")
-    reduced = rs.composite(rows, ["k", "x", "y"]).select("k", "x", "y", F.col(f"band_{reducer}").alias("value"))
+    reduced = rs.composite(rows, ["k", "x", "y", "lat", "lng"]).select("k", "x", "y", "lat", "lng", F.col(f"band_{reducer}").alias("value"))
     if spec.get("threshold"):
         t = spec["threshold"]
         v = F.col("value")
@@ -99,12 +97,13 @@ def run_raster_spec(spark: SparkSession, tables_dir: str, spec: dict, out_dir: s
     if spec.get("mask"):
         reduced = rs.mask_raster(reduced, rs.land_cover_mask(pixels, spec["mask"]["day"],
                                                               spec["mask"]["min"], spec["mask"]["max"]))
+    scale = spec.get("scale", 30_000)
+    reduced = rs.resample_to_scale(reduced, ["k"], scale, lat0)
     box = f"{lat0}_{lng0}_{lat1}_{lng1}"
-    window_from = F.add_months(F.lit(spec["start"]).cast("date"), F.col("k") * months)
-    window_to = F.add_months(F.lit(spec["start"]).cast("date"), (F.col("k") + 1) * months)
+    window_from, window_to = first_day(F.col("k")), first_day(F.col("k") + 1)
     name = F.regexp_replace(F.concat_ws(
         "_", F.lit(spec.get("dataset", spec["collection"])), F.lit(spec["band"]), F.lit(reducer),
-        F.lit("masked" if spec.get("mask") else None), F.lit(str(spec.get("scale", 1000))),
+        F.lit("masked" if spec.get("mask") else None), F.lit(f"{scale}m"),
         F.concat(F.lit("from_"), F.date_format(window_from, "yyyy-MM-dd")),
         F.concat(F.lit("to_"), F.date_format(window_to, "yyyy-MM-dd")), F.lit(box)), r"[^A-Za-z0-9_.\-]", "_")
     products = reduced.withColumn("product", name).drop("k")
@@ -123,22 +122,29 @@ def run_raster_spec(spark: SparkSession, tables_dir: str, spec: dict, out_dir: s
     return exported
 
 
-DEFAULT_SPEC = {"collection": rs.VEGETATION, "dataset": "vegetation", "band": "ndvi", "reducer": "max",
-                "start": "2024-01-01", "period": "P1M", "count": 12, "bounds": AREA_POINTS,
-                "threshold": {"min": 0.2, "max": 1.0},
-                "mask": {"day": "2024-01-01", "min": 3, "max": 8}, "scale": 1000}
+DEFAULT_SPEC = {"collection": rs.VEGETATION, "dataset": "vegetation", "band": "ndvi", "reducer": "mean",
+                "start": "2024-01-01", "period": "P1M", "count": 12, "bounds": AREA_POINTS, "scale": 30_000}
+# What each preset sets apart from the defaults.
+PRESETS = {
+    "vegetation_peak": {"reducer": "max", "threshold": {"min": 0.2, "max": 1.0}, "mask": {"day": "2024-01-01", "min": 3, "max": 8}},
+    "weekly_rain": {"collection": rs.RAINFALL, "dataset": "rain", "band": "precip", "reducer": "sum", "period": "P1W", "count": 52},
+}
+
+
+def raster_spec(preset: str | None = None, **changes) -> dict:
+    """The default spec with a preset's settings, then ``changes``; a setting of None is taken out."""
+    merged = DEFAULT_SPEC | (PRESETS[preset] if preset else {}) | changes
+    return {k: v for k, v in merged.items() if v is not None}
 
 
 def raster_composite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{store.store_root(spark, tables_dir)}/raster_products"
-    return run_raster_spec(spark, tables_dir, DEFAULT_SPEC, out)
+    return run_raster_spec(spark, tables_dir, raster_spec("vegetation_peak"), out)
 
 
 def export_raster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    spec = dict(DEFAULT_SPEC, threshold=None, mask=None, reducer="mean")
-    spec = {k: v for k, v in spec.items() if v is not None}
     out = f"{store.store_root(spark, tables_dir)}/raster_export"
-    return run_raster_spec(spark, tables_dir, spec, out)
+    return run_raster_spec(spark, tables_dir, raster_spec(), out)
 
 
 def date_raster_files(spark: SparkSession, tables_dir: str) -> DataFrame:
