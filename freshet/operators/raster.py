@@ -14,7 +14,7 @@ import datetime as dt
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.periods import PERIOD_SHIFT_RE
@@ -244,3 +244,26 @@ def date_raster_files(products: DataFrame, period: str = "P1M") -> DataFrame:
     fmt = {"D": "yyyy-MM-dd", "W": "yyyy-MM-dd", "M": "yyyy-MM", "Y": "yyyy"}[unit]
     day = F.try_to_date(F.regexp_extract("product", r"from_(\d{4}-\d{2}-\d{2})", 1))
     return products.select("product", F.date_format(day, fmt).alias("date")).where(F.col("date").isNotNull())
+
+
+def fill_cloud_gaps(pixels: DataFrame, collection: str = VEGETATION) -> DataFrame:
+    """Every row of a collection, with masked values estimated from the nearest clear ones before and after.
+
+    ``state`` is ``clear`` for a measured value, ``filled`` for a point on the
+    straight line between the two neighbours, and ``open`` where one side has
+    none.  Clear values of the same time count as their mean.
+    """
+    rows = pixels.where(F.col("collection") == collection).withColumn("value", F.when(~F.isnan("value"), F.col("value").cast("double")))
+    series = Window.partitionBy("x", "y", "band")
+    rows = rows.withColumn("mean", F.avg("value").over(series.orderBy("ts").rangeBetween(Window.currentRow, Window.currentRow)))
+    clear = F.last(F.when(F.col("mean").isNotNull(), F.struct(F.unix_micros(F.col("ts").cast("timestamp")).alias("at"), "mean")),
+                   ignorenulls=True)
+    up_to_now = (Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("a", clear.over(series.orderBy("ts").rangeBetween(*up_to_now)))
+    rows = rows.withColumn("b", clear.over(series.orderBy(F.desc("ts")).rangeBetween(*up_to_now)))
+    span = F.col("b.at") - F.col("a.at")
+    part = (F.unix_micros(F.col("ts").cast("timestamp")) - F.col("a.at")) / F.when(span != 0, span)
+    line = F.col("a.mean") + F.coalesce(part, F.lit(0.0)) * (F.col("b.mean") - F.col("a.mean"))
+    between = F.col("a").isNotNull() & F.col("b").isNotNull()
+    state = F.when(F.col("value").isNotNull(), "clear").when(between, "filled").otherwise("open")
+    return rows.select("image_id", "band", "x", "y", F.coalesce("value", F.when(between, line)).alias("value"), state.alias("state"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.joins import join_lookup
@@ -76,20 +76,21 @@ def split_dimensions(lines: DataFrame) -> DataFrame:
         F.try_element_at("codes", (F.col("dim_pos") + 1).cast("int")).alias("dim_value"))
 
 
-def observations(lines: DataFrame, keep_dims: bool = False) -> DataFrame:
+def observations(lines: DataFrame, keep_dims: bool = False, **per_line: Column) -> DataFrame:
     """Wide lines to long observations: one row per data line and header field.
 
     The header fields are periods when the last dimension is ``geo`` and
     places when it is ``time``.  ``dims`` joins the line's other codes with
-    commas; ``value`` is the field text as read.
+    commas; ``value`` is the field text as read.  ``per_line`` are further columns,
+    worked out once for each line from its ``names`` and ``codes``.
     """
-    d = data_lines(lines)
+    d = data_lines(lines).withColumns(per_line)
     n = F.size("names")
     last_code = F.try_element_at("codes", n)
     others = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
                          lambda i: F.try_element_at("codes", i))
     dims = F.when(n > 1, F.array_join(others, ",")).otherwise(F.lit(""))
-    extra = [F.col("names"), F.col("codes")] if keep_dims else []
+    extra = [*(["names", "codes"] if keep_dims else []), *per_line]
     long = d.select("table_name", "line_no", "last_dim", "cells", last_code.alias("_last"), dims.alias("dims"),
                     F.posexplode("fields").alias("_i", "_field"), *extra)
     by_time = F.col("last_dim") == "time"
@@ -98,7 +99,7 @@ def observations(lines: DataFrame, keep_dims: bool = False) -> DataFrame:
         F.when(by_time, F.col("_last")).otherwise(F.col("_field")).alias("time"),
         F.when(by_time, F.col("_field")).otherwise(F.col("_last")).alias("geo"),
         "dims", F.try_element_at("cells", (F.col("_i") + 2).cast("int")).alias("value"),
-        *(["names", "codes"] if keep_dims else []))
+        *extra)
 
 
 def filter_dimensions(obs: DataFrame) -> DataFrame:
@@ -182,6 +183,33 @@ def propagate_quality_flags(deduped: DataFrame) -> DataFrame:
     return deduped.select("table_name", "dims", "time", "geo", "value", method.alias("method"))
 
 
+def flagged_number(c):
+    """A value text as a number without its ``:``, ``u``, ``d`` and ``c`` marks; NULL if anything else is left."""
+    rest = F.translate(c, FLAG_CHARACTERS, "")
+    return F.when(rest.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), rest.try_cast("double"))
+
+
+def reconcile_totals(lines: DataFrame) -> DataFrame:
+    """What several tables, or one table twice, publish for the same figure: how often, and the least and greatest number.
+
+    A figure is known by place, period and its other dimensions, without those
+    that are ``TOTAL``.  So tables with different breakdowns meet in their totals.
+    """
+    last = F.size("names") - 1
+    named = F.transform(F.slice("names", F.lit(1), last), lambda name, i: F.struct(
+        name.alias("name"), F.coalesce(F.try_element_at("codes", i + 1), F.lit("")).alias("code")))
+    broken_down = F.transform(F.filter(named, lambda d: d["code"] != "TOTAL"), lambda d: F.concat(d["name"], F.lit("="), d["code"]))
+    found = observations(lines, statistic=F.array_join(F.array_sort(broken_down), ","))
+    figure = ["statistic", "geo", "time"]
+    numbers = (found.where(F.col("geo").isNotNull() & F.col("time").isNotNull())
+               .select(*figure, "table_name", flagged_number("value").alias("number")).where("number IS NOT NULL"))
+    by_table = numbers.groupBy(*figure, "table_name").agg(
+        F.count("*").alias("figures"), F.min("number").alias("low"), F.max("number").alias("high"))
+    return by_table.groupBy(*figure).agg(
+        F.count("*").alias("tables"), F.sum("figures").alias("figures"), F.min("low").alias("min_value"),
+        F.max("high").alias("max_value")).where("figures >= 2")
+
+
 def clean_flagged_values(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flagged value text as numbers; rows with an unknown flag go to a rejects table.
 
@@ -191,9 +219,10 @@ def clean_flagged_values(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rest = F.translate("value", FLAG_CHARACTERS, "")
     kept = flagged.where(rest.isNotNull() & (rest != ""))
-    ok = rest.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+    number = flagged_number("value")
+    ok = number.isNotNull()
     out = kept.select("table_name", "dims", "time", "geo",
-                      F.when(ok, rest.try_cast("double")).alias("observation"), "method",
+                      number.alias("observation"), "method",
                       F.when(ok, F.lit("ok")).otherwise(F.lit("reject")).alias("status"),
                       F.col("value").alias("raw_value"))
     good = out.where(F.col("status") == "ok").drop("raw_value")

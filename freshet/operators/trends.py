@@ -1,4 +1,4 @@
-"""What the run history tells over time: freshness per run date and each dataset's publishing rhythm."""
+"""What the run history tells over time: freshness, publishing rhythms and delays, and download outages."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freshet.functions.ordering import with_max
 from freshet.functions.periods import FRESHNESS_LABELS, NO_DATE_LABEL, OLDEST_LABEL, make_date, period_end
 from freshet.functions.text import strip_ws
+from freshet.operators.history import url_host
 
 _NEVER = "9999-12-31"
 
@@ -71,3 +72,47 @@ def forecast_releases(history: DataFrame, least: int = 3) -> DataFrame:
     overdue = F.greatest(F.datediff("newest", "next_due"), F.lit(0)).cast("long")
     return rhythm.crossJoin(newest).select("dataset_id", "releases", "last_release", "gap_days", "next_due",
                                            overdue.alias("overdue_days"))
+
+
+def publication_delays(history: DataFrame) -> DataFrame:
+    """Per source host, the days from the end of a period to the run that first found its figures.
+
+    A run finds a new period if its observation date ends later than all that
+    the dataset had before.  The first date recorded for a dataset is passed
+    over, as it may be old.  Delays are negative for periods still running.
+    """
+    ends = (history.select("dataset_id", "run_date", period_end("last_obs_date").alias("end")).where("end IS NOT NULL")
+            .groupBy("dataset_id", "run_date").agg(F.max("end").alias("end")))
+    in_order = Window.partitionBy("dataset_id").orderBy("run_date")
+    new = (ends.withColumn("known", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))).where("end > known")
+           .select("dataset_id", F.datediff("run_date", "end").alias("delay"),
+                   (F.row_number().over(in_order) == 1).alias("first")))
+    with_url = F.when(F.col("source_url") != "", F.struct("run_date", "run_id", "source_url"))
+    hosts = history.groupBy("dataset_id").agg(url_host(F.max(with_url)["source_url"]).alias("host"))
+    return new.join(hosts, "dataset_id").groupBy("host").agg(
+        F.count_if("first").alias("datasets"), F.count("*").alias("new_periods"),
+        F.percentile("delay", 0.5).alias("median_delay"), F.max("delay").cast("long").alias("longest_delay"))
+
+
+def download_outages(history: DataFrame) -> DataFrame:
+    """Every stretch of consecutive failed runs of a dataset, with its causes and the day it recovered.
+
+    A run failed if none of the dataset's rows in it is a success.  Runs without
+    the dataset don't count.  An outage that still lasts is measured up to the
+    newest run of the whole history.
+    """
+    success = F.coalesce(F.lower("download_status") == "success", F.lit(False))
+    runs = history.groupBy("dataset_id", "run_date", "run_id").agg(
+        F.max(success).alias("ok"), F.collect_set(F.when(F.col("failure_code") != "", F.col("failure_code"))).alias("codes"))
+    in_order = Window.partitionBy("dataset_id").orderBy("run_date", "run_id")
+    # Failed runs with the same number of successes before them belong together.
+    runs = runs.withColumns({"successes": F.count_if("ok").over(in_order), "next": F.lead("run_date").over(in_order)})
+    place = F.struct("run_date", "run_id")
+    outages = runs.where("NOT ok").groupBy("dataset_id", "successes").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("failed_runs"),
+        F.max_by("next", place).alias("recovered"), F.flatten(F.collect_list("codes")).alias("codes"))
+    days = F.datediff(F.coalesce("recovered", "newest"), F.col("first.run_date")).cast("long")
+    return outages.crossJoin(F.broadcast(with_max(history, "run_date", "newest"))).select(
+        "dataset_id", F.col("first.run_date").alias("started"), F.col("first.run_id").alias("first_run"),
+        F.col("last.run_date").alias("last_failed"), "failed_runs", "recovered", days.alias("days"),
+        F.array_join(F.array_sort(F.array_distinct("codes")), ",").alias("failure_codes"))

@@ -167,7 +167,7 @@ h AS (
 )"""
 
 
-def _end_sql(x: str) -> str:
+def end_sql(x: str) -> str:
     t = f"trim({x})"
     return f"""(CASE WHEN regexp_matches({t}, '^\\d{{4}}$') THEN make_date(TRY_CAST({t} AS INT), 12, 31)
       WHEN regexp_matches({t}, '^\\d{{4}}-(0[1-9]|1[0-2])$')
@@ -232,11 +232,11 @@ j AS (
              LEFT JOIN by_url u ON c.source_url = u.source_url
 )
 SELECT dataset_id, source_url, last_obs_date, p_obs AS prev_last_obs_date,
-  CAST({_end_sql('last_obs_date')} - {_end_sql('p_obs')} AS BIGINT) AS date_delta_days,
-  CAST(run_date - {_end_sql('last_obs_date')} AS BIGINT) AS data_freshness_days,
-  {_label_sql(f"(run_date - {_end_sql('last_obs_date')})")} AS staleness_label,
+  CAST({end_sql('last_obs_date')} - {end_sql('p_obs')} AS BIGINT) AS date_delta_days,
+  CAST(run_date - {end_sql('last_obs_date')} AS BIGINT) AS data_freshness_days,
+  {_label_sql(f"(run_date - {end_sql('last_obs_date')})")} AS staleness_label,
   last_refresh_date, p_ref AS prev_last_refresh_date,
-  CAST({_end_sql('last_refresh_date')} - {_end_sql('p_ref')} AS BIGINT) AS refresh_date_delta_days,
+  CAST({end_sql('last_refresh_date')} - {end_sql('p_ref')} AS BIGINT) AS refresh_date_delta_days,
   row_count AS row_count_current, p_rows AS row_count_previous,
   CASE WHEN row_count IS NOT NULL AND p_rows IS NOT NULL THEN greatest(0, row_count - p_rows) END AS row_additions,
   CASE WHEN row_count IS NOT NULL AND p_rows IS NOT NULL THEN greatest(0, p_rows - row_count) END AS row_deletions

@@ -53,6 +53,10 @@ def resample_raster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.resample_raster(_pixels(spark, tables_dir), 4)
 
 
+def fill_cloud_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.fill_cloud_gaps(_pixels(spark, tables_dir))
+
+
 def mask_raster(spark: SparkSession, tables_dir: str) -> DataFrame:
     pixels = _pixels(spark, tables_dir)
     veg = pixels.where(F.col("collection") == rs.VEGETATION)
@@ -224,3 +228,16 @@ w AS (SELECT CAST(DATE '2023-01-01' + to_days(7 * k) AS DATE) AS s, CAST(DATE '2
 SELECT w.s AS window_start, w.e AS window_end, x, y, sum(value) AS total, count(*) AS images
 FROM r JOIN w ON r.ts >= w.s AND r.ts < w.e GROUP BY ALL
 """
+
+FILL_CLOUD_GAPS_SQL = """
+WITH p AS (SELECT image_id, band, x, y, epoch_us(ts) AS t, CASE WHEN NOT isnan(value) THEN CAST(value AS DOUBLE) END AS v
+           FROM pixels WHERE collection = 'SAT/VEG_16D'),
+c AS (SELECT band, x, y, t, avg(v) AS v FROM p WHERE v IS NOT NULL GROUP BY ALL),
+g AS (SELECT p.*, a.t AS ta, a.v AS va, b.t AS tb, b.v AS vb
+      FROM p ASOF LEFT JOIN c a ON p.band = a.band AND p.x = a.x AND p.y = a.y AND p.t >= a.t
+      ASOF LEFT JOIN c b ON p.band = b.band AND p.x = b.x AND p.y = b.y AND p.t <= b.t)
+SELECT image_id, band, x, y,
+  CASE WHEN v IS NOT NULL THEN v WHEN ta = tb THEN va ELSE va + (vb - va) * (t - ta) / (tb - ta) END AS value,
+  CASE WHEN v IS NOT NULL THEN 'clear' WHEN va IS NULL OR vb IS NULL THEN 'open' ELSE 'filled' END AS state
+FROM g
+"""

@@ -14,6 +14,7 @@ CASES = [
     (raster.composite_by_period, raster.COMPOSITE_BY_PERIOD_SQL),
     (raster.resample_raster, raster.RESAMPLE_RASTER_SQL),
     (raster.mask_raster, raster.MASK_RASTER_SQL),
+    (raster.fill_cloud_gaps, raster.FILL_CLOUD_GAPS_SQL),
     (raster.vegetation_peak_dates, raster.VEGETATION_PEAK_DATES_SQL),
 ]
 

@@ -1,11 +1,13 @@
 import pytest
 
+from freshet.operators import statistics as ops
 from freshet.plans import statistics
 from tests.compare import assert_same, duck_connection
 
 CASES = [
     (statistics.split_dimensions, statistics.SPLIT_DIMENSIONS_SQL),
     (statistics.unpivot_observations, statistics.UNPIVOT_OBSERVATIONS_SQL),
+    (statistics.reconcile_totals, statistics.RECONCILE_TOTALS_SQL),
     (statistics.filter_dimensions, statistics.FILTER_DIMENSIONS_SQL),
     (statistics.dedupe_observations, statistics.DEDUPE_OBSERVATIONS_SQL),
     (statistics.propagate_quality_flags, statistics.PROPAGATE_QUALITY_FLAGS_SQL),
@@ -25,3 +27,11 @@ def test_rejects_hold_unknown_flags(spark, data_root):
     rejects = statistics.clean_flagged_rejects(spark, f"{data_root}/sf0.01").collect()
     assert all(r.status == "reject" and r.observation is None for r in rejects)
     assert all(any(ch in r.raw_value for ch in "bep") for r in rejects)
+
+
+def test_tables_meet_in_their_totals(spark):
+    # Tables made up for the test: "b" breaks the figures of "a" down by age; one value is flagged, one is missing.
+    lines = [("a", 0, "unit,sex,geo\\TIME_PERIOD\t2020 \t2021 "), ("a", 1, "PC,F,AT\t5.0 u\t7"),
+             ("b", 0, "age,unit,sex,geo\\TIME_PERIOD\t2021 \t2020 "), ("b", 1, "TOTAL,PC,F,AT\t: \t6"), ("b", 2, "Y20,PC,F,AT\t1\t2 e")]
+    got = [tuple(r) for r in ops.reconcile_totals(spark.createDataFrame(lines, "table_name string, line_no int, line string")).collect()]
+    assert got == [("sex=F,unit=PC", "AT", "2020", 2, 2, 5.0, 6.0)]
