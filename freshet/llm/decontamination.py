@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.llm.arrow_text import Words, add_text_columns
+from freshet.llm.arrow_text import SLICE_BYTES, Words, add_text_columns
 from freshet.sources.staging import stage
 
-# Bytes of benchmark text whose windows are sent to every task at once; larger benchmarks take several passes.
-BLOCK_BYTES = 1 << 20
+# Bytes of benchmark text whose windows are sent to every task at once, as about five times as many bytes.
+# Larger benchmarks take several passes.
+BLOCK_BYTES = 64 << 20
 
-_HIT = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                     T.StructField("item", T.StringType())])
+_SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+_FOUND = {"spans": T.ArrayType(_SPAN), "items": T.ArrayType(T.StringType())}
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10,
@@ -27,91 +29,175 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
 
     Words are runs of ASCII letters (case ignored), digits and non-ASCII
     characters.  A match is any ``window`` consecutive words of an item, or all
-    words of an item that has fewer.  New columns: ``n_words``, ``n_hit`` (words
-    inside a match), ``hits`` (word ranges, end exclusive, each with one item),
-    ``n_items`` and ``items_sha256`` (of the matching items' ids, sorted as
-    strings and joined by commas), ``contaminated``.
+    words of an item that has fewer.  New columns: ``n_words``, ``spans`` (word
+    ranges inside matches, end exclusive), ``n_hit`` (their words), ``items`` (ids
+    of the matching items, sorted as strings), ``n_items``, ``items_sha256`` (of
+    the ids joined by commas), ``contaminated``.  They replace columns of the same name.
 
     NULL and empty texts have no words and match nothing, on either side.  Items
     without an id count in ``n_hit`` but are not listed.  Repeated rows are
     judged each; repeated items give the same matches.
 
-    The items' windows are a hash set in every task.  A benchmark over
-    ``block_bytes`` is cut into blocks, and the documents pass them one by one.
+    The hashes of the items' windows are a sorted set in every task.  A benchmark
+    over ``block_bytes`` is cut into blocks, and the documents pass them one by one.
     """
     items = benchmark.select(F.col(f"`{item_id}`").cast("string").alias("id"), F.col(f"`{item_text}`").alias("text"))
     items = items.where(F.length("text") > 0).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    found = docs.withColumn("hits", F.array().cast(T.ArrayType(_HIT)))
+    # One column holds the other columns, so none of their names can clash with those added here.
+    kept = [c for c in docs.columns if c != text]
+    row = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)])
+    found = docs.select(row.alias("row"), F.col(f"`{text}`").alias("text"),
+                        *[F.array().cast(kind).alias(f"all_{name}") for name, kind in _FOUND.items()])
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) if blocks > 1 else items
-        windows = benchmark_windows([(r.id, r.text) for r in block.toLocalIterator()], window)
-        found = scan(found, windows, text, window, keep_text or k < blocks - 1)
+        windows = BenchmarkWindows.of(((r.id, r.text) for r in block.toLocalIterator()), window)
+        found = scan(found, windows, keep_text or k < blocks - 1)
         if k < blocks - 1:
             found = stage(found.drop("n_words"), "benchmark-hits")
-    return summarize(found)
+    return summarize(found, kept, text if keep_text else None)
 
 
-def benchmark_windows(items: list[tuple[str | None, str]], window: int) -> dict[int, dict[int, dict[bytes, list]]]:
-    """By length and hash: the windows' words, and the items that hold them."""
-    out: dict = defaultdict(lambda: defaultdict(dict))
-    words = Words(pa.array([t for _, t in items], pa.string()))
-    sizes = np.diff(words.first)
-    for length, hashes, inside in words.windows(window):
-        for i in np.flatnonzero(inside & ((length == window) | (sizes[words.text[:len(hashes)]] == length))):
-            owners = out[length][int(hashes[i])].setdefault(words.phrase(i, length), [])
-            if (item := items[words.text[i]][0]) not in owners:
-                owners.append(item)
-    return {length: dict(found) for length, found in out.items()}
+@dataclass
+class BenchmarkWindows:
+    """The windows of a block of items, in flat arrays.
 
+    ``words`` has the items' words, each with a blank after it; word ``i`` starts
+    at byte ``starts[i]`` and belongs to item ``owner[i]`` of ``ids``.  ``by_length`` has, for each window length, the sorted hashes of all
+    windows and the first word of each.
+    """
 
-def scan(docs: DataFrame, windows: dict, text: str, window: int, keep_text: bool) -> DataFrame:
-    """``docs`` with ``n_words``, and the matches with ``windows`` added to ``hits``."""
+    ids: list[str | None]
+    words: np.ndarray
+    starts: np.ndarray
+    owner: np.ndarray
+    by_length: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, items: Iterable[tuple[str | None, str]], window: int) -> BenchmarkWindows:
+        ids: list = []
+        parts: list = [(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int32))]
+        hashes: dict[int, list] = {}
+        n_words = 0
+        for texts in slices(items, ids):
+            words = Words(pa.array(texts, pa.string()))
+            sizes = np.diff(words.first)
+            for length, hashed, inside in words.windows(window):
+                at = np.flatnonzero(inside & ((length == window) | (sizes[words.text[:len(hashed)]] == length)))
+                if len(at):
+                    hashes.setdefault(length, []).append((hashed[at], (at + n_words).astype(np.int32)))
+            parts.append((*packed(words), (words.text + len(ids) - len(texts)).astype(np.int32)))
+            n_words += len(words.starts)
+        text, lengths, owner = (np.concatenate(p) for p in zip(*parts, strict=True))
+        starts = np.concatenate([[0], np.cumsum(lengths + 1)]).astype(np.uint32)
+        by_length = {}
+        for length, found in hashes.items():
+            hashed, at = (np.concatenate(p) for p in zip(*found, strict=True))
+            order = np.argsort(hashed, kind="stable")
+            by_length[length] = (hashed[order], at[order])
+        return cls(ids, text, starts, owner, by_length)
+
+    def phrases(self, length: int, hashed: np.uint64) -> dict[bytes, list[int]]:
+        """The different windows with one hash, and the numbers of the items that hold each."""
+        hashes, at = self.by_length[length]
+        out: dict[bytes, set] = {}
+        for i in at[np.searchsorted(hashes, hashed): np.searchsorted(hashes, hashed, "right")]:
+            out.setdefault(self.words[self.starts[i]: self.starts[i + length] - 1].tobytes(), set()).add(int(self.owner[i]))
+        return {phrase: sorted(owners) for phrase, owners in out.items()}
+
+
+def slices(items: Iterable[tuple[str | None, str]], ids: list) -> Iterable[list[str]]:
+    """The items' texts in lists of about ``SLICE_BYTES``; their ids are added to ``ids``."""
+    texts, size = [], 0
+    for item, text in items:
+        ids.append(item)
+        texts.append(text)
+        size += len(text)
+        if size >= SLICE_BYTES:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
+
+
+def packed(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words with a blank after each, and the words' lengths."""
+    lengths = words.ends - words.starts
+    out = np.full(lengths.sum() + len(lengths), ord(" "), np.uint8)
+    before = np.cumsum(lengths) - lengths
+    inside = np.arange(lengths.sum())
+    out[inside + np.repeat(np.arange(len(lengths)), lengths)] = words.data[inside + np.repeat(words.starts - before, lengths)]
+    return out, lengths
+
+
+def scan(docs: DataFrame, windows: BenchmarkWindows, keep_text: bool) -> DataFrame:
+    """``docs`` with ``n_words``, and the matches with ``windows`` added to ``all_spans`` and ``all_items``."""
     shared = docs.sparkSession.sparkContext.broadcast(windows)
-    fields = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("found", T.ArrayType(_HIT))])
+    fields = T.StructType([T.StructField("n_words", T.LongType()), *[T.StructField(n, kind) for n, kind in _FOUND.items()]])
 
     def start():
-        tables = {}
-        for length, found in shared.value.items():
-            marks = np.zeros(1 << 20, bool)
-            marks[np.fromiter(found, np.uint64, len(found)) >> np.uint64(44)] = True
-            tables[length] = (marks, found)
+        index = shared.value
+        marks, seen = {}, {}
+        for length, (known, _) in index.by_length.items():
+            # A bit map about an eighth full passes over most other windows.
+            bits = min(26, len(known).bit_length() + 3)
+            marks[length] = (np.zeros(1 << bits, bool), np.uint64(64 - bits), known)
+            marks[length][0][known >> np.uint64(64 - bits)] = True
 
         def work(texts: pa.Array) -> list:
             words = Words(texts)
-            hits: list[list] = [[] for _ in range(len(texts))]
-            for length, hashes, inside in words.windows(window):
-                if length not in tables:
+            spans: list[list] = [[] for _ in range(len(texts))]
+            owners: list[set] = [set() for _ in range(len(texts))]
+            for length, hashes, inside in words.windows(max(index.by_length, default=0)):
+                if length not in marks:
                     continue
-                marks, found = tables[length]
-                for i in np.flatnonzero(marks[hashes >> np.uint64(44)] & inside):
-                    if same := found.get(int(hashes[i])):
-                        of, at = words.text[i], int(i - words.first[words.text[i]])
-                        hits[of] += [(at, at + length, item) for item in same.get(words.phrase(i, length), ())]
-            return [np.diff(words.first), hits]
+                marked, shift, known = marks[length]
+                at = np.flatnonzero(marked[hashes >> shift] & inside)
+                place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+                for i in at[known[place] == hashes[at]]:
+                    key = (length, int(hashes[i]))
+                    if key not in seen:
+                        seen[key] = index.phrases(length, hashes[i])
+                    if same := seen[key].get(words.phrase(i, length)):
+                        of, first = words.text[i], int(i - words.first[words.text[i]])
+                        owners[of].update(same)
+                        if spans[of] and spans[of][-1][0] <= first <= spans[of][-1][1]:
+                            before = spans[of].pop()
+                            spans[of].append((before[0], max(before[1], first + length)))
+                        else:
+                            spans[of].append((first, first + length))
+            return [np.diff(words.first), spans, [[index.ids[k] for k in sorted(o)] for o in owners]]
 
         return work
 
-    return (add_text_columns(docs, text, fields, start, keep_text)
-            .withColumn("hits", F.concat("hits", "found")).drop("found"))
-
-
-def summarize(found: DataFrame) -> DataFrame:
-    """The figures of each document from its ``hits``."""
-    zero = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("until"))
-
-    def cover(so_far: Column, hit: Column) -> Column:
-        fresh = F.greatest(F.lit(0), hit["end"] - F.greatest(hit["start"], so_far["until"]))
-        return F.struct((so_far["covered"] + fresh).alias("covered"),
-                        F.greatest(so_far["until"], hit["end"]).alias("until"))
-
-    ids = F.array_sort(F.array_distinct(F.array_compact(F.col("hits.item"))))
-    covered = F.aggregate(F.array_sort("hits"), zero, cover)["covered"].cast("long")
-    return (found.withColumn("n_hit", F.when(F.size("hits") == 0, F.lit(0)).otherwise(covered))
-            .withColumn("n_items", F.size(ids).cast("long"))
-            .withColumn("items_sha256", F.sha2(F.array_join(ids, ","), 256))
-            .withColumn("contaminated", F.col("n_hit") > 0))
+    found = add_text_columns(docs, "text", fields, start, keep_text)
+    return found.withColumns({f"all_{name}": F.concat(f"all_{name}", name) for name in _FOUND}).drop(*_FOUND)
+
+
+def summarize(found: DataFrame, kept: list[str], text: str | None) -> DataFrame:
+    """The columns ``kept`` and ``text`` with the figures of each document."""
+    none = F.array().cast(_FOUND["spans"])
+
+    def join(so_far: Column, span: Column) -> Column:
+        last = F.try_element_at(so_far, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return (F.when(F.size(so_far) == 0, F.array(span)).when(span["start"] > last["end"], F.concat(so_far, F.array(span)))
+                .otherwise(F.concat(F.slice(so_far, F.lit(1), F.size(so_far) - 1), F.array(longer))))
+
+    figures = {
+        "n_words": F.col("n_words"),
+        "spans": F.aggregate(F.array_sort("all_spans"), none, join),
+        "items": F.array_sort(F.array_distinct(F.array_compact("all_items")))}
+    found = found.select("row", *(["text"] if text else []), *[c.alias(n) for n, c in figures.items()])
+    figures = {
+        **{n: F.col(n) for n in figures},
+        "n_hit": F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]),
+        "n_items": F.size("items").cast("long"),
+        "items_sha256": F.sha2(F.array_join("items", ","), 256),
+        "contaminated": F.size("spans") > 0}
+    old = [F.col("row").getField(f"c{i}").alias(c) for i, c in enumerate(kept) if c.lower() not in figures]
+    return found.select(*old, *([F.col("text").alias(text)] if text else []), *[c.alias(n) for n, c in figures.items()])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:

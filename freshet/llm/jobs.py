@@ -62,7 +62,7 @@ def find_leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFra
     """What every document shares with the benchmark's items, in windows of ten words."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return decontamination.find_benchmark_text(docs, read_table(spark, tables_dir, "benchmark"),
-                                               keep_text=False).drop("hits")
+                                               keep_text=False).drop("spans", "items")
 
 
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

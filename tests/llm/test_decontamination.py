@@ -54,7 +54,28 @@ def test_odd_rows_and_large_benchmarks(spark):
     for block_bytes in (1 << 20, 8):
         found = decontamination.find_benchmark_text(docs, benchmark, window=3, block_bytes=block_bytes)
         assert figures(found.orderBy("id").collect()) == by_hand(texts, items, 3)
+        assert [r.items for r in found.orderBy("id").collect()][0] == ["1", "5"]
     clean = decontamination.remove_contaminated(docs, benchmark, window=3)
     assert clean.columns == docs.columns and {r.id for r in clean.collect()} == {2, 3, 5}
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == len(texts)
     assert decontamination.remove_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_spans_and_clashing_columns(spark):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([("x a b c d y a b c", "kept", 1, 2)], "text string, found string, row int, all_items int")
+    benchmark = spark.createDataFrame([(1, "a b c"), (2, "b c d")], "item_id int, text string")
+    got = decontamination.find_benchmark_text(docs, benchmark, window=3).collect()[0]
+    assert (got.found, got.row, got.all_items, got.items) == ("kept", 1, 2, ["1", "2"])
+    assert [tuple(s) for s in got.spans] == [(1, 5), (6, 9)] and got.n_hit == 7
+
+
+def test_fifty_megabytes_of_items_are_one_block():
+    assert decontamination.BLOCK_BYTES >= 50_000_000
+    text = " ".join(f"w{i}" for i in range(400_000))
+    index = decontamination.BenchmarkWindows.of(((str(k), text) for k in range(3)), 10)
+    held = sum(a.nbytes for a in (index.words, index.starts, index.owner, *index.by_length[10]))
+    assert held < 6 * 3 * len(text)
+    hashes, at = index.by_length[10]
+    (phrase, owners), = index.phrases(10, hashes[0]).items()
+    assert phrase.decode() in text and owners == [0, 1, 2]
