@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -23,13 +24,25 @@ STEM_CHARS = range(4, 13)
 # Look-alike letters of other scripts, then digits used for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁαεικνορτυχ", "abekmhopctyxijsdaeiknoptux", strict=True))
 DIGITS = dict(zip("013457", "oieast", strict=True))
-# ASCII characters between words all read as blanks.
-_FOLD = str.maketrans(LOOKALIKES | DIGITS | {chr(c): " " for c in range(128) if not chr(c).isalnum()})
+# Strings that a task counts before it passes them on.
+COUNTED_AT_ONCE = 500_000
 
 
-def fold(text: str) -> str:
-    """Lower-case words, each after a blank, with look-alikes and digits read as the letters they stand for."""
-    return " " + text.lower().translate(_FOLD)
+class _Folding(dict):
+    """What each character reads as: accents and invisible marks as nothing, all else between words as a blank."""
+
+    def __missing__(self, code: int) -> str:
+        kind = unicodedata.category(chr(code))
+        self[code] = chr(code) if chr(code).isalnum() else "" if kind[0] == "M" or kind == "Cf" else " "
+        return self[code]
+
+
+_FOLD = _Folding(str.maketrans(LOOKALIKES | DIGITS))
+
+
+def fold(text: str) -> list[str]:
+    """The lower-case words of a text, with look-alikes and digits read as the letters they stand for."""
+    return text.lower().translate(_FOLD).split()
 
 
 @dataclass
@@ -50,21 +63,23 @@ class ToxicityModel:
         for stem, weight in self.weights.items():
             automaton.add_word(" " + stem, (len(stem) + 1, weight))
         for phrase in self.exceptions:
-            automaton.add_word(fold(phrase), (len(fold(phrase)), None))
+            phrase = f" {' '.join(fold(phrase))} "
+            automaton.add_word(phrase, (len(phrase), None))
         if not len(automaton):
-            return lambda text: (0.0, len(fold(text).split()))
+            return lambda text: (0.0, max(1, len(fold(text))))
         automaton.make_automaton()
 
         def match(text: str) -> tuple[float, int]:
-            folded, found, harmless = fold(text), {}, []
-            for end, (length, weight) in automaton.iter(folded):
+            words, found, harmless = fold(text), {}, []
+            for end, (length, weight) in automaton.iter(f" {' '.join(words)} "):
                 if weight is None:
                     harmless.append((end - length + 1, end))
                 else:
                     found[end - length + 1] = weight  # longer beginnings of a word come later
             for a, b in harmless:
-                found = {at: w for at, w in found.items() if not a <= at <= b}
-            return sum(found.values()), folded.count(" ") + 1
+                for at in [at for at in found if a <= at < b]:
+                    del found[at]
+            return sum(found.values()), max(1, len(words))
 
         return match
 
@@ -80,11 +95,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", row_id:
 
     At most ``max_labelled`` documents are used, those with the smallest id
     hashes.  A word beginning enters the lexicon if it is clearly more frequent
-    in toxic documents; its weight is the log-odds.  Missing labels, ids and
-    texts are passed over.  Without toxic examples every text scores low.
+    in toxic documents; its weight is the log-odds.  A pair of words around such
+    a word is an exception if clean documents hold it at least as often as toxic
+    ones; the caller may name more ``exceptions``.  Missing labels, ids and texts
+    are passed over.  Without toxic examples every text scores low.
     """
     # Few ids, no texts, pass through the driver.
-    chosen = (labels.where(F.col(label).isNotNull() & F.col(row_id).isNotNull())
+    chosen = (labels.where(F.col(label).isin(0, 1) & F.col(row_id).isNotNull())
               .groupBy(F.col(row_id).alias("id")).agg(F.max(label).cast("int").alias("y"))
               .orderBy(F.xxhash64("id"), "id").limit(max_labelled))
     rows = (docs.select(F.col(f"`{row_id}`").alias("id"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL")
@@ -94,11 +111,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", row_id:
         toxic, clean = totals.get(1, 0), totals.get(0, 0)
         if not toxic or not clean:
             return ToxicityModel({}, list(exceptions))
-        least = max(3, 0.03 * toxic)
-        in_toxic = count_stems(rows.where("y = 1")).where(F.col("n") >= least)
-        stems = {r.stem: r.n for r in in_toxic.collect()}
-        in_clean = {r.stem: r.n for r in count_stems(rows.where("y = 0"), frozenset(stems)).collect()}
-        model = ToxicityModel(choose_stems(stems, in_clean, toxic, clean), list(exceptions))
+        known = telling_stems(count_marks(rows, stems_of), toxic, clean)
+        model = ToxicityModel(known, list(exceptions))
+        pairs = count_marks(rows, lambda words: pairs_around(words, known)).where(
+            (F.col("clean") >= 3) & (F.col("toxic") * clean <= F.col("clean") * toxic))
+        model.exceptions += sorted(r.mark for r in pairs.collect())
         sums = score_texts(rows, model, keep_text=False, raw=True).select("y", "weight_sum", "words").collect()
     finally:
         rows.unpersist()
@@ -107,34 +124,50 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", row_id:
     return model
 
 
-def count_stems(rows: DataFrame, only: frozenset | None = None) -> DataFrame:
-    """``n`` documents of ``rows`` with a word that begins with ``stem``."""
+def stems_of(words: list[str]) -> set[str]:
+    """All word beginnings that can enter the lexicon."""
+    return {w[:k] for w in set(words) for k in STEM_CHARS if len(w) >= k}
+
+
+def pairs_around(words: list[str], stems: dict[str, float]) -> set[str]:
+    """The pairs of neighbouring words of which one begins with a stem."""
+    hits = {w for w in set(words) if any(w[:k] in stems for k in STEM_CHARS)}
+    return {f"{a} {b}" for a, b in pairwise(words) if a in hits or b in hits} if hits else set()
+
+
+def count_marks(rows: DataFrame, marks_of: Callable[[list[str]], set[str]]) -> DataFrame:
+    """For each ``mark`` that ``marks_of`` finds in the words of ``rows``: how many ``toxic`` and ``clean`` texts hold it."""
+    def table(counts: dict) -> pa.RecordBatch:
+        clean, toxic = zip(*counts.values(), strict=True) if counts else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(toxic, pa.int64()), pa.array(clean, pa.int64())],
+                                          names=["mark", "toxic", "clean"])
+
     def run(batches):
-        counts: Counter = Counter()
+        counts: dict = {}
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                stems = {w[:k] for w in set(fold(text).split()) for k in STEM_CHARS if len(w) >= k}
-                counts.update(stems if only is None else stems & only)
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                         names=["stem", "n"])
+            for y, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for mark in marks_of(fold(text)):
+                    counts.setdefault(mark, [0, 0])[y] += 1
+                if len(counts) >= COUNTED_AT_ONCE:
+                    yield table(counts)
+                    counts = {}
+        yield table(counts)
 
-    return rows.select("text").mapInArrow(run, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
+    return (rows.select("y", "text").mapInArrow(run, "mark string, toxic long, clean long")
+            .groupBy("mark").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def choose_stems(in_toxic: dict, in_clean: dict, toxic: int, clean: int) -> dict[str, float]:
+def telling_stems(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     """Log-odds of the word beginnings that tell toxic documents; of nested ones the longest that loses no document."""
-    weights = {}
-    for stem, n in in_toxic.items():
-        m = in_clean.get(stem, 0)
-        odds = math.log((n + 0.5) / (toxic + 1)) - math.log((m + 0.5) / (clean + 1))
-        # The log-likelihood ratio guards against chance in small samples.
-        rate = (n + m) / (toxic + clean)
-        surprise = 2 * (n * math.log(n / (toxic * rate)) + (m * math.log(m / (clean * rate)) if m else 0))
-        if odds >= 1 and surprise >= 15:
-            weights[stem] = odds
-    covered = {stem[:k] for stem in weights for k in range(STEM_CHARS[0], len(stem))
-               if in_toxic[stem] >= 0.95 * in_toxic.get(stem[:k], math.inf)}
-    return {s: w for s, w in weights.items() if s not in covered}
+    n, m = F.col("toxic"), F.col("clean")
+    odds = F.log((n + 0.5) / (toxic + 1)) - F.log((m + 0.5) / (clean + 1))
+    # The log-likelihood ratio guards against chance in small samples.
+    rate = (n + m) / (toxic + clean)
+    surprise = 2 * (n * F.log(n / (toxic * rate)) + F.when(m > 0, m * F.log(m / (clean * rate))).otherwise(0))
+    found = {r.mark: r for r in counts.where(n >= 3).withColumn("odds", odds).where((F.col("odds") >= 1) & (surprise >= 15)).collect()}
+    covered = {stem[:k] for stem, r in found.items() for k in range(STEM_CHARS[0], len(stem))
+               if stem[:k] in found and r.toxic >= 0.95 * found[stem[:k]].toxic}
+    return {stem: r.odds for stem, r in found.items() if stem not in covered}
 
 
 def fit_scale(x: np.ndarray, y: np.ndarray) -> tuple[tuple[float, float], float]:
