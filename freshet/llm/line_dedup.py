@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from freshet.llm.cuckoo import CuckooFilter
 from freshet.sources.staging import stage
 
-SHARDS = 256
+# Line keys that one shard, and so one group in a task's memory, holds on average at most.
+SHARD_KEYS = 100_000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -47,7 +48,8 @@ class LineIndex:
     ``references`` has one row for each document and line key, ``shared`` the
     number of documents and the smallest document id of keys that several hold.
     ``filters`` has the cuckoo filters of all keys, one or more to a shard, and
-    ``places`` the number of the filter that each key was added to.
+    ``places`` the number of the filter that each key was added to.  The number of
+    ``shards`` grows with the keys.
     Each change gives a new index and leaves this one as it is.
 
     Documents without an id hold no lines and lose none.  Rows that repeat an id
@@ -59,6 +61,7 @@ class LineIndex:
     filters: DataFrame
     places: DataFrame
     min_chars: int = 10
+    shards: int = 1
 
     @classmethod
     def empty(cls, spark: SparkSession, id_type: str = "long", min_chars: int = 10) -> LineIndex:
@@ -75,6 +78,21 @@ class LineIndex:
         Those not found there were known by mistake and are added like the others.
         """
         new = stage(line_references(docs, text, row_id, self.min_chars), "line-references")
+        needed = -(-(new.count() + self.places.count()) // SHARD_KEYS)
+        return (self if needed <= self.shards else self._spread(2 * needed))._add(new)
+
+    def _spread(self, shards: int) -> LineIndex:
+        """The index with its keys in new filters of that many shards."""
+        if self.places.isEmpty():
+            return replace(self, shards=shards)
+        keys = self.places.select("key", F.lit(0).cast("long").alias("docs"),
+                                  F.lit(None).cast(self.references.schema["doc"].dataType).alias("first"),
+                                  F.lit(False).alias("known"), F.lit(None).cast("int").alias("place"))
+        filled = stage(replace(self, shards=shards, filters=self.filters.limit(0))._filtered(keys, update_filters), "line-filters")
+        return replace(self, shards=shards, filters=filled.where("key IS NULL").select("shard", "place", "filter"),
+                       places=filled.where("key IS NOT NULL").select("key", "place"))
+
+    def _add(self, new: DataFrame) -> LineIndex:
         counts = new.groupBy("key").agg(F.count("*").alias("docs"), F.min("doc").alias("first")).withColumns(
             {"known": F.lit(False), "place": F.lit(None).cast("int")})
         old = None
@@ -92,7 +110,7 @@ class LineIndex:
         shared = self.shared.join(counts.where("known").select("key"), "key", "left_anti").unionByName(shared)
         return LineIndex(self.references.unionByName(new), stage(shared, "shared-lines"),
                          filled.where("key IS NULL").select("shard", "place", "filter"),
-                         self.places.unionByName(counts.where("NOT known").select("key", "place")), self.min_chars)
+                         self.places.unionByName(counts.where("NOT known").select("key", "place")), self.min_chars, self.shards)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """The index as if the documents with these ids (first column) had never been inserted."""
@@ -107,12 +125,13 @@ class LineIndex:
         lost = lost.withColumns({"docs": F.lit(0).cast("long"), "first": F.lit(None).cast(kept.schema["doc"].dataType),
                                  "known": F.lit(True)})
         filters = self._filtered(lost, shrink_filters).where("key IS NULL").select("shard", "place", "filter")
-        return LineIndex(kept, stage(shared, "shared-lines"), stage(filters, "line-filters"), places, self.min_chars)
+        return LineIndex(kept, stage(shared, "shared-lines"), stage(filters, "line-filters"), places, self.min_chars,
+                         self.shards)
 
     def _filtered(self, counts: DataFrame, change) -> DataFrame:
         """``counts`` with new ``known`` and ``place``, and rows without a key that hold the shards' changed filters."""
         kind = counts.schema["first"].dataType.simpleString()
-        shard = F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int")
+        shard = F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int")
         return (counts.withColumn("shard", shard).groupBy("shard").cogroup(self.filters.groupBy("shard"))
                 .applyInArrow(change, f"shard int, key binary, docs long, first {kind}, known boolean, place int, filter binary"))
 

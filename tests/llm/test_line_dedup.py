@@ -55,8 +55,19 @@ def test_inserting_and_deleting_in_turns(spark):
     assert LineIndex.empty(spark).insert(frame([])).drop_repeated(frame([])).count() == 0
 
 
-def test_line_that_a_filter_takes_for_another(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "SHARDS", 1)
+def test_shards_grow_with_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
+    texts = {i: f"a long line {i // 2}\nanother long line {i}" for i in range(12)}
+    frame = lambda ids: spark.createDataFrame([(i, texts[i]) for i in ids], "doc_id long, text string")
+    small = LineIndex.empty(spark).insert(frame([1]))
+    index = small.insert(frame([i for i in texts if i != 1])).delete(frame([0]))
+    del texts[0]
+    assert small.shards == 1 and index.shards > 8
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in index.drop_repeated(frame(texts)).collect()}
+    assert got == by_hand(texts)
+
+
+def test_line_that_a_filter_takes_for_another(spark):
     seen = {}
     for i in range(100_000):
         line = f"a long line {i}"
