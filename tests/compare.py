@@ -55,3 +55,8 @@ def assert_same(df, con, sql, ordered=False):
     missing = list((cw - cg).elements())[:5]
     extra = list((cg - cw).elements())[:5]
     assert not missing and not extra, f"rows {len(got)} vs {len(want)}\nmissing={missing}\nextra={extra}"
+
+
+def plan_of(df) -> str:
+    """The physical plan of ``df`` as text."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
