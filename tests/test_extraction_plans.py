@@ -13,6 +13,13 @@ def dated(spark):
     return spark.createDataFrame(rows, CELLS)
 
 
+def test_column_profiles_do_not_sort_the_cells(spark):
+    profiles = ex.column_profiles(dated(spark))
+    assert "Sort" not in plan_of(profiles).rsplit("Exchange", 1)[1]
+    year = profiles.where("col_name = 'Year'").first()
+    assert (year.filled, year.periods, year.latest.text) == (4, 3, "2021")
+
+
 def test_numbers_are_read_once(spark):
     texts = ["20,00,000", "1.234.567", "0x1F", "1.5e3", "1e5", " -0.25\t", "12 345", "0.00001", None]
     cells = spark.createDataFrame([("d", "f", i, 0, "v", t) for i, t in enumerate(texts)], CELLS)
