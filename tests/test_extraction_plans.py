@@ -20,6 +20,14 @@ def test_column_profiles_do_not_sort_the_cells(spark):
     assert (year.filled, year.periods, year.latest.text) == (4, 3, "2021")
 
 
+def test_last_obs_split_keeps_no_text_of_rows(spark):
+    cells = dated(spark)
+    layouts = spark.createDataFrame(ex.detect_layouts(ex.column_profiles(cells)).toPandas())
+    got = ex.last_obs_split(cells, layouts)
+    assert [tuple(r) for r in got.collect()] == [("f.csv", "d", "Year+ month", "2021-03")]
+    assert "SortAggregate" not in plan_of(got)
+
+
 def test_numbers_are_read_once(spark):
     texts = ["20,00,000", "1.234.567", "0x1F", "1.5e3", "1e5", " -0.25\t", "12 345", "0.00001", None]
     cells = spark.createDataFrame([("d", "f", i, 0, "v", t) for i, t in enumerate(texts)], CELLS)
