@@ -40,8 +40,8 @@ def rain_events(pixels: DataFrame, least: float = 10.0) -> DataFrame:
     near = F.array(*[F.struct(F.date_add("day", d).alias("day"), (F.col("y") + r).alias("y"), (F.col("x") + c).alias("x"))
                      for d, r, c in NEXT_TO])
     links = (places.select("a", F.explode(near).alias("b")).select("a", "b.*")
-             .join(places.select("day", "y", "x"), ["day", "y", "x"]).select("a", node.alias("b")))
-    members = wet.join(connected_components(links), "node", "left").withColumn("event", F.coalesce("root", "node"))
+             .join(places.select("day", "y", "x").hint("merge"), ["day", "y", "x"]).select("a", node.alias("b")))
+    members = wet.join(connected_components(links).hint("merge"), "node", "left").withColumn("event", F.coalesce("root", "node"))
     by_pixel = members.groupBy("event", "node.x", "node.y").agg(
         F.min("node.day").alias("first"), F.max("node.day").alias("last"), F.count("*").alias("days"),
         F.sum("value").alias("total"), F.max("value").alias("peak"))

@@ -1,5 +1,6 @@
 """Extraction from many cells: no sorting of raw cells, and each text is read once."""
 
+from freshet.operators import components
 from freshet.operators import extraction as ex
 from tests.compare import plan_of
 
@@ -37,3 +38,11 @@ def test_numbers_are_read_once(spark):
     profile = ex.profile_columns(cells)
     assert plan_of(profile).count("0[xX]") == 1
     assert (profile.first().numbers, profile.first().top_value) == (6, "-0.25")
+
+
+def test_components_are_not_sent_through_the_driver(spark, monkeypatch):
+    plans, stage = [], components.stage
+    monkeypatch.setattr(components, "stage", lambda df, name: plans.append(plan_of(df)) or stage(df, name))
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
+    assert {r.root for r in components.connected_components(links).collect()} == {0}
+    assert len(plans) > 1 and not any("Broadcast" in p for p in plans)
