@@ -1,5 +1,7 @@
 """Extraction from many cells: no sorting of raw cells, and each text is read once."""
 
+import re
+
 from freshet.operators import components
 from freshet.operators import extraction as ex
 from tests.compare import plan_of
@@ -46,3 +48,8 @@ def test_components_are_not_sent_through_the_driver(spark, monkeypatch):
     links = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
     assert {r.root for r in components.connected_components(links).collect()} == {0}
     assert len(plans) > 1 and not any("Broadcast" in p for p in plans)
+
+
+def test_column_profiles_are_sorted_in_small_partitions(spark):
+    plan = plan_of(ex.column_profiles(dated(spark)))
+    assert re.search(r"hashpartitioning\(dataset_id#\w+, path#\w+, col_pos#\w+, col_name#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1] == "32"
