@@ -53,3 +53,9 @@ def test_components_are_not_sent_through_the_driver(spark, monkeypatch):
 def test_column_profiles_are_sorted_in_small_partitions(spark):
     plan = plan_of(ex.column_profiles(dated(spark)))
     assert re.search(r"hashpartitioning\(dataset_id#\w+, path#\w+, col_pos#\w+, col_name#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1] == "32"
+
+
+def test_years_and_months_are_paired_in_small_partitions(spark):
+    cells = dated(spark)
+    plan = plan_of(ex.last_obs_split(cells, ex.detect_layouts(ex.column_profiles(cells))))
+    assert re.search(r"hashpartitioning\(path#\w+, row_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1] == "32"
